@@ -24,7 +24,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits}g}")
+        return float(f"{v:.{digits}g}") if v != 0 else 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
@@ -32,7 +32,7 @@ def _norm(v, digits: int):
     return v
 
 
-def same_rows(left: list[tuple], right: list[tuple], digits: int = 6) -> tuple[bool, str]:
+def same_rows(left: list[tuple], right: list[tuple], digits: int = 9) -> tuple[bool, str]:
     a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
     b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
     if a == b:

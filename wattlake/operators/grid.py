@@ -9,9 +9,9 @@ The readings are merged in with a union and one hash aggregate on
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.time import as_datetime, ts_lit
@@ -19,29 +19,32 @@ from wattlake.session import shuffle_partitions
 from wattlake.sources.archives import with_archive_order
 
 
+def explode_range(df: DataFrame, first: Column, last: Column, step_minutes: int,
+                  out_col: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """One row per step from ``first`` to ``last`` (inclusive) for every input row.
+
+    Rows are first exploded into day-long blocks, which are spread over the
+    cluster by ``spread_by`` and the block, and only then into steps; a long
+    range therefore never makes one task generate all of its rows.
+    """
+    day = F.make_dt_interval(days=F.lit(1))
+    step = F.make_dt_interval(mins=F.lit(step_minutes))
+    blocks = df.withColumn("_first", first).withColumn("_last", last).where(
+        F.col("_first") <= F.col("_last"))
+    blocks = blocks.withColumn("_block", F.explode(F.sequence(F.col("_first"), F.col("_last"), day)))
+    n_parts = shuffle_partitions(df.sparkSession)
+    blocks = blocks.repartition(n_parts, *spread_by, "_block")
+    block_end = F.least(F.col("_block") + day - step, F.col("_last"))
+    cols = [c for c in df.columns if c != out_col]
+    return blocks.select(*cols, F.explode(F.sequence(F.col("_block"), block_end, step)).alias(out_col))
+
+
 def grid_points(entities: DataFrame, entity_col: str, first, last, step_minutes: int = 5,
                 time_col: str = "settlementdate") -> DataFrame:
-    """Every entity crossed with the stamps first, first + step, ..., last (inclusive)."""
+    """Every entity with the stamps first, first + step, ..., last (inclusive)."""
     first, last = as_datetime(first), as_datetime(last)
-    if last < first:
-        return entities.select(entity_col).withColumn(time_col, ts_lit(first)).limit(0)
-    # Day-sized blocks of grid points, so the second explode is bounded per row.
-    day_starts = []
-    cur = first
-    while cur <= last:
-        day_starts.append(cur)
-        cur = cur + dt.timedelta(days=1)
-    n_parts = shuffle_partitions(entities.sparkSession)
-    blocks = entities.select(entity_col).withColumn(
-        "_block", F.explode(F.sequence(ts_lit(first), ts_lit(day_starts[-1]),
-                                       F.make_dt_interval(days=F.lit(1)))))
-    blocks = blocks.repartition(n_parts, entity_col, "_block")
-    block_end = F.least(F.col("_block") + F.make_dt_interval(days=F.lit(1)) -
-                        F.make_dt_interval(mins=F.lit(step_minutes)), ts_lit(last))
-    return blocks.select(
-        entity_col,
-        F.explode(F.sequence(F.col("_block"), block_end,
-                             F.make_dt_interval(mins=F.lit(step_minutes)))).alias(time_col))
+    return explode_range(entities.select(entity_col), ts_lit(first), ts_lit(last), step_minutes,
+                         time_col, spread_by=[entity_col])
 
 
 def fill_time_grid(readings: DataFrame, first, last, *, seen_after=None, seen_until=None,
