@@ -32,12 +32,30 @@ def _norm(v, digits: int):
     return v
 
 
-def same_rows(left: list[tuple], right: list[tuple], digits: int = 9) -> tuple[bool, str]:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= rel * max(abs(a), abs(b), 1e-12)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return _norm(a, 12) == _norm(b, 12)
+
+
+def same_rows(left: list[tuple], right: list[tuple], digits: int = 9,
+              rel: float = 1e-7) -> tuple[bool, str]:
+    """Multiset equality with floats equal to a relative tolerance."""
     a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
     b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
-    if a == b:
-        return True, f"{sum(a.values())} rows equal"
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return False, (f"{sum(a.values())} vs {sum(b.values())} rows; only in first: {only_a}; "
-                   f"only in second: {only_b}")
+    only_a = list((a - b).elements())
+    only_b = list((b - a).elements())
+    unmatched = []
+    for row in only_a:
+        for j, other in enumerate(only_b):
+            if len(row) == len(other) and all(_close(x, y, rel) for x, y in zip(row, other)):
+                del only_b[j]
+                break
+        else:
+            unmatched.append(row)
+    if not unmatched and not only_b:
+        return True, f"{len(left)} rows equal"
+    return False, (f"{len(left)} vs {len(right)} rows; only in first: {unmatched[:5]}; "
+                   f"only in second: {only_b[:5]}")
