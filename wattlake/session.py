@@ -49,9 +49,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """Where jobs keep their working tables: the checkpoint folder, else the warehouse.
+
+    Both are folders a cluster configures to be reachable from every executor.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/wattlake-{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder under the shared working folder."""
+    return f"{shared_root(spark)}/wattlake-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
