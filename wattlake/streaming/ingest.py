@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 from wattlake.sources import ingest as ing
 
+# The fixed schema of Spark's binaryFile source; a file stream must be given it.
+BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length bigint, "
+                      "content binary")
+
 
 def ingest_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                   pattern: str = "*.txt") -> None:
     """Convert every file available in ``landing``, then stop."""
-    files = (spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", pattern).load(landing).select("path"))
+    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+             .option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
+             .load(landing).select("path"))
 
     def convert(batch: DataFrame, batch_id: int) -> None:
         inputs = ing.classify(batch.withColumnRenamed("path", "file_path"))
