@@ -16,7 +16,7 @@ from wattlake.operators.asof import asof_join
 from wattlake.operators.grid import fill_time_grid
 from wattlake.operators.resample import resample_mean
 from wattlake.operators.select import first_per_key, prefer_intervention
-from wattlake.plans.temporal import scada_dedup
+from wattlake.plans.temporal import SQL_ARCHIVE_FIELDS, scada_dedup
 from wattlake.sources.tables import read_table
 
 
@@ -52,6 +52,37 @@ def settlement_cost(spark: SparkSession, data_dir: str, start="2024-07-29 00:00"
         F.sum(F.col("_mw") / F.lit(2.0)).alias("energy_mwh"))
 
 
+SETTLEMENT_COST_SQL = f"""
+WITH units AS (SELECT DISTINCT duid FROM unit_scada
+               WHERE settlementdate > TIMESTAMP '2024-07-29 00:00:00'
+                 AND settlementdate <= TIMESTAMP '2024-08-03 00:00:00'),
+grid AS (SELECT duid, g.t AS settlementdate FROM units,
+         (SELECT unnest(generate_series(TIMESTAMP '2024-07-29 00:00:00',
+                 TIMESTAMP '2024-08-03 00:00:00', INTERVAL 5 MINUTE)) AS t) g),
+s AS (SELECT settlementdate, duid, scadavalue, source_file, {SQL_ARCHIVE_FIELDS}
+      FROM unit_scada),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY settlementdate, duid
+        ORDER BY _period, _chunk, source_file, scadavalue NULLS FIRST) AS rn FROM s) WHERE rn = 1),
+f AS (SELECT g.settlementdate, g.duid, coalesce(d.scadavalue, 0.0) AS mw
+      FROM grid g LEFT JOIN d ON g.duid = d.duid AND g.settlementdate = d.settlementdate),
+u AS (SELECT * FROM (SELECT duid, start_date, regionid, row_number() OVER (
+        PARTITION BY duid, start_date ORDER BY source_file) AS rn FROM unit_summary) WHERE rn = 1),
+r AS (SELECT f.settlementdate, f.duid, f.mw, u.regionid
+      FROM f ASOF LEFT JOIN u ON f.duid = u.duid AND f.settlementdate >= u.start_date),
+p AS (SELECT * FROM (SELECT settlementdate, regionid, rrp, row_number() OVER (
+        PARTITION BY settlementdate, regionid ORDER BY intervention DESC, rrp NULLS FIRST) AS rn
+      FROM region_price) WHERE rn = 1),
+j AS (SELECT r.duid, r.mw, p.rrp,
+             to_timestamp(ceil(epoch(r.settlementdate) / 1800) * 1800)::TIMESTAMP AS bin
+      FROM r JOIN p ON r.settlementdate = p.settlementdate AND r.regionid = p.regionid),
+b AS (SELECT duid, bin, sum(mw * rrp / 12.0) AS dc, avg(mw) AS m, avg(rrp) AS q
+      FROM j GROUP BY duid, bin)
+SELECT duid, sum(dc) AS dispatch_cost, sum(m * q / 2.0) AS trading_cost,
+       sum(m / 2.0) AS energy_mwh
+FROM b GROUP BY duid
+"""
+
+
 def half_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean unit output per right-closed 30-minute bin; empty bins between a unit's
     first and last bin appear with NULL."""

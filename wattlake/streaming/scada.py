@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.select import first_per_key
 from wattlake.session import scratch_dir
+from wattlake.sources.archives import with_archive_order
 from wattlake.sources.tables import UNIT_SCADA
 
 
@@ -56,20 +57,25 @@ def stream_scada_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def half_hour_windows(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
     """Per unit, tumbling 30-minute windows over (stamp - 1 microsecond), so a stamp at
-    :30 falls in the window ending :30.  State holds the distinct (stamp, value)
-    readings of open windows, so republished copies count once."""
-    shifted = stream.withWatermark("_event", watermark).withColumn(
+    :30 falls in the window ending :30.  State holds the distinct readings of open
+    windows with their archive, at most a few per stamp, so republished copies
+    count once and each stamp's value is picked as the batch dedup picks it."""
+    shifted = with_archive_order(stream).withWatermark("_event", watermark).withColumn(
         "_w", F.window(F.col("_event") - F.expr("INTERVAL 1 MICROSECOND"), "30 minutes"))
-    return shifted.groupBy("duid", "_w").agg(
-        F.collect_set(F.struct("settlementdate", "scadavalue")).alias("_readings"))
+    reading = F.struct("settlementdate", "_archive_period", "_archive_chunk", "source_file",
+                       "scadavalue")
+    return shifted.groupBy("duid", "_w").agg(F.collect_set(reading).alias("_readings"))
 
 
 def _upsert_means(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         readings = batch.select("duid", F.col("_w.end").alias("_end"),
                                 F.explode("_readings").alias("r"))
+        # Earliest archive first, then the smallest value with NULL first: the batch pick.
+        pick = F.struct("r._archive_period", "r._archive_chunk", "r.source_file",
+                        "r.scadavalue")
         per_stamp = readings.groupBy("duid", "_end", F.col("r.settlementdate").alias("t")).agg(
-            F.min("r.scadavalue").alias("v"))
+            F.min(pick)["scadavalue"].alias("v"))
         means = per_stamp.groupBy("duid", "_end").agg(F.avg("v").alias("totalcleared"))
         out = means.select("duid", F.col("_end").cast("timestamp_ntz").alias("settlementdate"),
                            "totalcleared", F.lit(batch_id).cast("long").alias("batch_id"))
