@@ -17,7 +17,7 @@ from wattlake.operators.carry_in import carry_in_by_key, carry_in_global
 from wattlake.operators.grid import fill_time_grid
 from wattlake.operators.resample import resample_mean
 from wattlake.operators.select import dedup_by_archive, highest_version, prefer_intervention
-from wattlake.sources.archives import archive_fields
+from wattlake.sources.archives import archive_chunk, archive_fields, archive_period
 from wattlake.sources.vintages import union_vintages
 
 T0 = dt.datetime(2024, 8, 1)
@@ -236,3 +236,17 @@ def test_window_bounds_accept_text_and_datetimes(spark, start):
     df = spark.createDataFrame([("U1", dt.datetime(2024, 7, 31, 22), 1)],
                                "duid string, effectivedate timestamp_ntz, versionno long")
     assert carry_in_by_key(df, ["duid"], "effectivedate", start).count() == 1
+
+
+def test_fast_period_and_chunk_agree_with_full_parse(spark):
+    names = ["PUBLIC_DVD_DISPATCHPRICE_202407010000", "PUBLIC_DVD_BIDPEROFFER_D_201912010000.zip",
+             "PUBLIC_ARCHIVE#DISPATCHPRICE#FILE03#202408010000",
+             "PUBLIC_ARCHIVE%23BIDPEROFFER%23FILE12%23202501010000.CSV",
+             "PUBLIC_ARCHIVE%2523X%2523FILE02%2523202408010000", "PUBLIC_DAILY_202408010000",
+             "README.txt", None]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    full = archive_fields(F.col("n"))
+    rows = df.select(full["archive_period"].alias("p"), full["chunk"].alias("c"),
+                     archive_period(F.col("n")).alias("fp"), archive_chunk(F.col("n")).alias("fc"))
+    for r in rows.collect():
+        assert (r["p"], r["c"]) == (r["fp"], r["fc"])

@@ -41,12 +41,29 @@ def archive_fields(name: Column) -> dict[str, Column]:
     return {"scheme": scheme, "table_name": table, "archive_period": period, "chunk": chunk}
 
 
+# Either naming scheme with '#' spelled as '#', '%23' or '%2523' and an optional
+# extension: the archive period is the six digits before the closing 010000.
+_SEP = "(?:#|%23|%2523)"
+PERIOD_IN_NAME = (r"PUBLIC_(?:DVD_.+_|ARCHIVE" + _SEP + r".+" + _SEP + r"FILE\d+" + _SEP +
+                  r")(\d{6})010000(?:\.[A-Za-z]+)?$")
+CHUNK_IN_NAME = _SEP + r"FILE(\d+)" + _SEP + r"\d{6}010000(?:\.[A-Za-z]+)?$"
+
+
 def archive_period(name: Column) -> Column:
-    return archive_fields(name)["archive_period"]
+    """yyyyMM archive period of a name of either scheme; NULL for other names.
+
+    One regular expression per row, so it is cheap enough to evaluate on every
+    row of a fact table; ``archive_fields`` gives the full classification.
+    """
+    period = F.regexp_extract(name, PERIOD_IN_NAME, 1)
+    return F.when(period != "", period)
 
 
 def archive_chunk(name: Column) -> Column:
-    return archive_fields(name)["chunk"]
+    """Chunk number of an archive name (1 for the unchunked scheme); NULL for other names."""
+    chunk = F.regexp_extract(name, CHUNK_IN_NAME, 1)
+    return F.when(archive_period(name).isNotNull(),
+                  F.when(chunk != "", chunk.cast("long")).otherwise(F.lit(1).cast("long")))
 
 
 def period_start(period: Column) -> Column:
@@ -60,6 +77,6 @@ def with_archive_order(df: DataFrame, source_col: str = "source_file") -> DataFr
 
     Names that match no scheme sort after every known archive.
     """
-    f = archive_fields(F.col(source_col))
-    return df.withColumn("_archive_period", F.coalesce(f["archive_period"], F.lit("999999"))) \
-             .withColumn("_archive_chunk", F.coalesce(f["chunk"], F.lit(2 ** 31)))
+    name = F.col(source_col)
+    return df.withColumn("_archive_period", F.coalesce(archive_period(name), F.lit("999999"))) \
+             .withColumn("_archive_chunk", F.coalesce(archive_chunk(name), F.lit(2 ** 31)))
