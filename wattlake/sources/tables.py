@@ -27,10 +27,12 @@ class TableSpec:
     time_col: str | None
     key: tuple[str, ...]
     scope: str                  # range | all | end | none
-    window: str                 # interval | market_day | effective | validity | none
+    window: str                 # interval | market_day | period | effective | validity | none
     schema: T.StructType
     carry_group: tuple[str, ...] = field(default=())
     look_back: bool = True
+    dedup: bool = True          # effective and validity reads keep one row per key
+    finish_dedup: bool = False  # interval, market-day and period reads also keep one per key
 
 
 def _schema(ts=(), text=(), ints=(), dbl=()) -> T.StructType:
@@ -159,9 +161,119 @@ UNIT_REGISTRY = TableSpec(
     "unit_registry", "GENERATORS_AND_SCHEDULED_LOADS", None, ("duid",), "none", "none",
     _schema(text=_REGISTRY_COLS))
 
+# The other market tables, declared for ingest and window reads.  Names are
+# the published column names, lower-cased.
+_SERVICES = [f"{d}{s}" for d in ("raise", "lower") for s in ("1sec", "6sec", "60sec", "5min", "reg")]
+_REGION_SUM = ["totaldemand", "availablegeneration", "availableload", "demandforecast",
+               "dispatchablegeneration", "dispatchableload", "netinterchange",
+               "excessgeneration", *[f"{v}localdispatch" for v in _SERVICES], "initialsupply",
+               "clearedsupply", "totalintermittentgeneration", "demand_and_nonschedgen", "uigf"]
+_UNIT_SOLUTION = ["initialmw", "totalcleared", "rampdownrate", "rampuprate", "availability",
+                  *_SERVICES]
+_SD = "settlementdate"
+_ED = "effectivedate"
+
+
+def _table(name, report, time_col, key, scope, window, ts=(), text=(), ints=(), dbl=(),
+           **options) -> TableSpec:
+    return TableSpec(name, report, time_col, tuple(key), scope, window,
+                     _schema(ts=ts, text=[*text, "source_file"], ints=ints, dbl=dbl), **options)
+
+
+MORE_TABLES = [
+    _table("dispatch_constraint", "DISPATCHCONSTRAINT", _SD,
+           [_SD, "constraintid", "intervention", "genconid_effectivedate", "genconid_versionno"],
+           "range", "interval", ts=[_SD, "lastchanged", "genconid_effectivedate"],
+           text=["constraintid"],
+           ints=["runno", "intervention", "genconid_versionno", "dispatchinterval"],
+           dbl=["rhs", "lhs", "marginalvalue", "violationdegree"]),
+    _table("trading_price", "TRADINGPRICE", _SD, [_SD, "regionid"], "range", "interval",
+           ts=[_SD], text=["regionid", "price_status"],
+           dbl=["rrp", *[f"{v}rrp" for v in _SERVICES]]),
+    _table("trading_load", "TRADINGLOAD", _SD, [_SD, "duid"], "range", "interval",
+           ts=[_SD], text=["duid"], ints=["semidispatchcap"], dbl=_UNIT_SOLUTION),
+    _table("trading_region_summary", "TRADINGREGIONSUM", _SD, [_SD, "regionid"], "range",
+           "interval", ts=[_SD], text=["regionid"], dbl=_REGION_SUM),
+    _table("trading_interconnector", "TRADINGINTERCONNECT", _SD, [_SD, "interconnectorid"],
+           "range", "interval", ts=[_SD], text=["interconnectorid"],
+           dbl=["mwflow", "meteredmwflow", "mwlosses"]),
+    _table("rooftop_pv_actual", "ROOFTOP_PV_ACTUAL", "interval_datetime",
+           ["interval_datetime", "regionid", "type"], "range", "interval",
+           ts=["interval_datetime", "lastchanged"], text=["regionid", "type"],
+           dbl=["power", "qi"], finish_dedup=True),
+    _table("mnsp_day_offer", "MNSP_DAYOFFER", _SD,
+           [_SD, "offerdate", "versionno", "participantid", "linkid"], "range", "market_day",
+           ts=[_SD, "offerdate"], text=["participantid", "linkid"], ints=["versionno"],
+           dbl=_PRICES, carry_group=("linkid",), finish_dedup=True),
+    _table("mnsp_period_offer", "MNSP_PEROFFER", _SD,
+           [_SD, "offerdate", "versionno", "participantid", "linkid", "periodid"], "range",
+           "period", ts=[_SD, "offerdate"], text=["participantid", "linkid"],
+           ints=["versionno", "periodid"], dbl=_BANDS, carry_group=("linkid",),
+           finish_dedup=True),
+    _table("daily_region_summary", "DAILY_REGION_SUMMARY", _SD, [_SD, "regionid", "intervention"],
+           "range", "interval", ts=[_SD], text=["regionid"],
+           ints=["runno", "intervention", "apcflag", "marketsuspendedflag"],
+           dbl=["rrp", "eep", "rop", "totaldemand", "demandforecast", "dispatchablegeneration",
+                "dispatchableload", "netinterchange"]),
+    _table("next_day_dispatch_load", "NEXT_DAY_DISPATCHLOAD", _SD, [_SD, "duid", "intervention"],
+           "range", "interval", ts=[_SD], text=["duid"],
+           ints=["intervention", "dispatchmode", "agcstatus", "semidispatchcap"],
+           dbl=_UNIT_SOLUTION),
+    _table("intermittent_gen_scada", "INTERMITTENT_GEN_SCADA", "run_datetime",
+           ["run_datetime", "duid", "scada_type"], "range", "interval", ts=["run_datetime"],
+           text=["duid", "scada_type", "scada_quality"], dbl=["scada_value"]),
+    _table("participant", "PARTICIPANT", "lastchanged", ["participantid", "lastchanged"], "all",
+           "effective", ts=["lastchanged"], text=["participantid", "participantclassid", "name"],
+           carry_group=("participantid",)),
+    _table("generic_constraint", "GENCONDATA", _ED, ["genconid", _ED, "versionno"], "all",
+           "effective", ts=[_ED, "lastchanged"],
+           text=["genconid", "constrainttype", "description", "limittype", "reason"],
+           ints=["versionno", "dispatch", "predispatch", "stpasa", "mtpasa"],
+           dbl=["constraintvalue", "genericconstraintweight"], carry_group=("genconid",)),
+    _table("constraint_region_factor", "SPDREGIONCONSTRAINT", _ED,
+           ["genconid", "regionid", "bidtype", _ED, "versionno"], "all", "effective",
+           ts=[_ED, "lastchanged"], text=["regionid", "genconid", "bidtype"],
+           ints=["versionno"], dbl=["factor"], carry_group=("genconid",), dedup=False),
+    _table("constraint_connection_point_factor", "SPDCONNECTIONPOINTCONSTRAINT", _ED,
+           ["genconid", "connectionpointid", "bidtype", _ED, "versionno"], "all", "effective",
+           ts=[_ED, "lastchanged"], text=["connectionpointid", "genconid", "bidtype"],
+           ints=["versionno"], dbl=["factor"], carry_group=("genconid",)),
+    _table("constraint_interconnector_factor", "SPDINTERCONNECTORCONSTRAINT", _ED,
+           ["genconid", "interconnectorid", _ED, "versionno"], "all", "effective",
+           ts=[_ED, "lastchanged"], text=["interconnectorid", "genconid"], ints=["versionno"],
+           dbl=["factor"], carry_group=("genconid",)),
+    _table("interconnector", "INTERCONNECTOR", "lastchanged", ["interconnectorid"], "all",
+           "effective", ts=["lastchanged"], text=["interconnectorid", "regionfrom", "regionto"],
+           carry_group=("interconnectorid",)),
+    _table("interconnector_constraint", "INTERCONNECTORCONSTRAINT", _ED,
+           ["interconnectorid", _ED, "versionno"], "all", "effective", ts=[_ED],
+           text=["interconnectorid", "ictype"], ints=["versionno"],
+           dbl=["fromregionlossshare", "lossconstant", "lossflowcoefficient"],
+           carry_group=("interconnectorid",)),
+    _table("mnsp_interconnector", "MNSP_INTERCONNECTOR", _ED, ["linkid", _ED, "versionno"], "all",
+           "effective", ts=[_ED], text=["interconnectorid", "linkid", "fromregion", "toregion"],
+           ints=["versionno"], dbl=["maxcapacity", "from_region_tlf", "to_region_tlf", "lhsfactor"],
+           carry_group=("interconnectorid",)),
+    _table("loss_model", "LOSSMODEL", _ED, ["interconnectorid", "losssegment", _ED, "versionno"],
+           "all", "effective", ts=[_ED], text=["interconnectorid"],
+           ints=["versionno", "losssegment"], dbl=["mwbreakpoint"],
+           carry_group=("interconnectorid",)),
+    _table("loss_factor_model", "LOSSFACTORMODEL", _ED,
+           ["interconnectorid", "regionid", _ED, "versionno"], "all", "effective", ts=[_ED],
+           text=["interconnectorid", "regionid"], ints=["versionno"], dbl=["demandcoefficient"],
+           carry_group=("interconnectorid",)),
+    _table("market_price_thresholds", "MARKET_PRICE_THRESHOLDS", _ED, [_ED, "versionno"], "all",
+           "effective", ts=[_ED], ints=["versionno"], dbl=["voll", "marketpricefloor"]),
+]
+
+TELEMETRY_VARIABLES = TableSpec(
+    "telemetry_variables", "VARIABLES_FCAS_4_SECOND", None, ("variablenumber", "variabletype"),
+    "none", "none", _schema(text=["variabletype"], ints=["variablenumber"]))
+
 CATALOGUE: dict[str, TableSpec] = {s.name: s for s in (
     REGION_PRICE, REGION_SUMMARY, INTERCONNECTOR_FLOW, UNIT_SCADA, DISPATCH_LOAD, BID_VOLUMES,
-    BID_PRICES, UNIT_DETAIL, UNIT_SUMMARY, TELEMETRY_4S, TELEMETRY_ELEMENTS, UNIT_REGISTRY)}
+    BID_PRICES, UNIT_DETAIL, UNIT_SUMMARY, TELEMETRY_4S, TELEMETRY_ELEMENTS, UNIT_REGISTRY,
+    *MORE_TABLES, TELEMETRY_VARIABLES)}
 
 # Every column that is part of some table's primary key.
 ALL_KEY_COLUMNS = frozenset(c for s in CATALOGUE.values() for c in s.key)
