@@ -50,9 +50,9 @@ def brute_asof(left, right, direction):
     return sorted(out, key=repr)
 
 
-rows_left = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 300)),
+rows_left = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 4000)),
                      min_size=1, max_size=25)
-rows_right = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 300),
+rows_right = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 4000),
                                 st.one_of(st.none(), st.integers(0, 5))), max_size=15)
 
 
@@ -250,3 +250,19 @@ def test_fast_period_and_chunk_agree_with_full_parse(spark):
                      archive_period(F.col("n")).alias("fp"), archive_chunk(F.col("n")).alias("fc"))
     for r in rows.collect():
         assert (r["p"], r["c"]) == (r["fp"], r["fc"])
+
+
+@settings(max_examples=10, deadline=None)
+@given(left=st.lists(st.integers(0, 6000), min_size=1, max_size=20),
+       right=st.lists(st.tuples(st.integers(0, 6000), st.integers(0, 5)), max_size=20),
+       direction=st.sampled_from(["backward", "forward"]))
+def test_asof_join_without_key_spans_blocks(spark, left, right, direction):
+    """Times spread over several days, so neighbours often sit in another block."""
+    lrows = [("k", at(m)) for m in left]
+    rrows = [("k", at(m), float(v)) for m, v in right]
+    ldf = spark.createDataFrame([(t,) for _, t in lrows], "t timestamp_ntz")
+    rdf = spark.createDataFrame([(t, v) for _, t, v in rrows], "rt timestamp_ntz, v double")
+    out = asof_join(ldf, rdf, [], "t", "rt", direction=direction, right_cols=["v"],
+                    right_time_as="rt", bucket_minutes=600)
+    got = sorted([("k", *tuple(r)) for r in out.select("t", "rt", "v").collect()], key=repr)
+    assert got == brute_asof(lrows, rrows, direction)

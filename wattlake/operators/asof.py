@@ -62,11 +62,7 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Sequence[tu
     r_order = [(order_names.get(c, c), asc) for c, asc in right_order]
     r = first_per_key(r, [*rk.values(), "_rt"], r_order).where(F.col("_rt").isNotNull())
 
-    w = Window.partitionBy(*rk.values()).orderBy("_rt")
-    if direction == "backward":
-        r = r.withColumn("_from", F.col("_rt")).withColumn("_to", F.lead("_rt").over(w))
-    else:
-        r = r.withColumn("_from", F.lag("_rt").over(w)).withColumn("_to", F.col("_rt"))
+    r = validity_ranges(r, list(rk.values()), direction)
 
     lt = F.col(left_time)
     cond = None
@@ -113,6 +109,42 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Sequence[tu
     return joined.select(*out)
 
 
+RANGE_BLOCK_MINUTES = 24 * 60
+
+
+def validity_ranges(r: DataFrame, keys: Sequence[str], direction: str,
+                    block_minutes: int = RANGE_BLOCK_MINUTES) -> DataFrame:
+    """Give each right row (one per key and ``_rt``) the range ``[_from, _to]`` it covers.
+
+    Neighbours are found with a window per (key, time block) rather than per
+    key, so a key with a long, dense series (or a join with no key at all) is
+    spread over many tasks.  A block's first or last row takes its missing
+    neighbour from a per-block summary (one row per key and block), whose own
+    window is small.
+    """
+    width = block_minutes * MICROS_PER_MINUTE
+    r = r.withColumn("_blk", bucket_of(F.col("_rt"), width))
+    inner = Window.partitionBy(*keys, "_blk").orderBy("_rt")
+    across = Window.partitionBy(*keys).orderBy("_blk")
+    blocks = r.groupBy(*keys, "_blk").agg(F.min("_rt").alias("_bmin"), F.max("_rt").alias("_bmax"))
+    if direction == "backward":
+        blocks = blocks.select(*keys, "_blk", F.lead("_bmin").over(across).alias("_edge"))
+        r = r.withColumn("_from", F.col("_rt")).withColumn("_to", F.lead("_rt").over(inner))
+        edge = "_to"
+    else:
+        blocks = blocks.select(*keys, "_blk", F.lag("_bmax").over(across).alias("_edge"))
+        r = r.withColumn("_from", F.lag("_rt").over(inner)).withColumn("_to", F.col("_rt"))
+        edge = "_from"
+    on = F.col("_blk") == F.col("_b_blk")
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_b{k}"))
+    renamed = blocks.select(*[F.col(k).alias(f"_b{k}") for k in keys],
+                            F.col("_blk").alias("_b_blk"), "_edge")
+    joined = r.join(renamed, on, "left")
+    return joined.withColumn(edge, F.coalesce(F.col(edge), F.col("_edge"))).select(
+        *r.columns).drop("_blk")
+
+
 def _bucket_bounds(spark, bounds, width: int) -> tuple[int, int]:
     """Bucket indexes of the left side's first and last stamp (naive datetimes)."""
     lo, hi = bounds
