@@ -30,7 +30,7 @@ def at(minutes: int) -> dt.datetime:
 # ---------------------------------------------------------------- as-of joins
 
 def brute_asof(left, right, direction):
-    """Reference as-of join: for each (key, t) pick the matching right row by brute force.
+    """Brute-force as-of join: for each (key, t) pick the matching right row.
 
     Right rows with the same key and time are reduced to the smallest value,
     the tie rule of the operator.
