@@ -27,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattlake.functions.time import MICROS_PER_MINUTE, bucket_of
 from wattlake.operators.select import Order, first_per_key
@@ -110,20 +111,27 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Sequence[tu
 
 
 RANGE_BLOCK_MINUTES = 24 * 60
+RANGE_BLOCK_POSITIONS = 1 << 20
 
 
 def validity_ranges(r: DataFrame, keys: Sequence[str], direction: str,
                     block_minutes: int = RANGE_BLOCK_MINUTES) -> DataFrame:
     """Give each right row (one per key and ``_rt``) the range ``[_from, _to]`` it covers.
 
+    ``_rt`` is a stamp (blocks of ``block_minutes``) or a number (blocks of
+    ``RANGE_BLOCK_POSITIONS``).
+
     Neighbours are found with a window per (key, time block) rather than per
     key, so a key with a long, dense series (or a join with no key at all) is
     spread over many tasks.  A block's first or last row takes its missing
     neighbour from a per-block summary (one row per key and block), whose own
     window is small.
     """
-    width = block_minutes * MICROS_PER_MINUTE
-    r = r.withColumn("_blk", bucket_of(F.col("_rt"), width))
+    if isinstance(r.schema["_rt"].dataType, (T.TimestampType, T.TimestampNTZType)):
+        block = bucket_of(F.col("_rt"), block_minutes * MICROS_PER_MINUTE)
+    else:   # numeric positions, such as line numbers
+        block = F.floor(F.col("_rt") / F.lit(RANGE_BLOCK_POSITIONS)).cast("long")
+    r = r.withColumn("_blk", block)
     inner = Window.partitionBy(*keys, "_blk").orderBy("_rt")
     across = Window.partitionBy(*keys).orderBy("_blk")
     blocks = r.groupBy(*keys, "_blk").agg(F.min("_rt").alias("_bmin"), F.max("_rt").alias("_bmax"))
