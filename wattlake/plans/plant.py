@@ -47,11 +47,13 @@ def unit_intervals(spark: SparkSession, data_dir: str, start=WINDOW_START, end=W
     scada = _units(read_table(spark, data_dir, "unit_scada"), duids)
     grid = fill_time_grid(scada, s, e - step, seen_after=s, seen_until=e)
 
-    # Half-hour load: mean of the filled points in (b - 30 min, b], at b only.
+    # Half-hour load: mean of the filled points in (b - 30 min, b], at b only.  A window
+    # over (unit, bin) holds at most six points and replaces an aggregate joined back
+    # to the grid.
     binned = grid.withColumn("_bin", ceil_to(F.col("settlementdate"), 30))
-    load = binned.groupBy("duid", "_bin").agg(F.avg("scadavalue").alias("trading_totalcleared"))
-    rows = grid.join(load.withColumnRenamed("_bin", "settlementdate"),
-                     ["duid", "settlementdate"], "left")
+    in_bin = Window.partitionBy("duid", "_bin")
+    rows = binned.withColumn("trading_totalcleared", F.when(
+        F.col("settlementdate") == F.col("_bin"), F.avg("scadavalue").over(in_bin))).drop("_bin")
 
     detail = _units(read_table(spark, data_dir, "unit_detail"), duids)
     cap = highest_version(detail.select("duid", "effectivedate", "versionno", "maxcapacity",
