@@ -7,7 +7,9 @@ result never depends on which files a folder happens to hold.
 
 Writing runs on executors: every task streams its Arrow batches into a
 hidden temporary file and renames it into place when the task finishes, so
-readers never see a partial file.  If the job fails, the driver deletes the
+readers never see a partial file.  The final name depends only on the job
+and the partition, so a task re-run after a lost executor replaces its file
+rather than adding a second copy.  If the job fails, the driver deletes the
 files that the job's finished tasks wrote; nothing else in the folder is
 touched.  Files are written through ``pyarrow.fs``, which reaches local,
 HDFS and object-store paths.
@@ -66,6 +68,9 @@ class WrittenFile(WriterCommitMessage):
 class _FeatherWriter(DataSourceArrowWriter):
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
+        # Made once on the driver, so every attempt of a task targets the same final
+        # name: a retried or speculative attempt replaces its partition's file.
+        self.job = uuid.uuid4().hex
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
         from pyarrow import fs
@@ -75,8 +80,8 @@ class _FeatherWriter(DataSourceArrowWriter):
         filesystem.create_dir(root, recursive=True)
         context = TaskContext.get()
         part = context.partitionId() if context else 0
-        name = f"part-{part:05d}-{uuid.uuid4().hex}.feather"
-        temp, final = f"{root}/.{name}.tmp", f"{root}/{name}"
+        name = f"part-{part:05d}-{self.job}.feather"
+        temp, final = f"{root}/.{name}.{uuid.uuid4().hex}.tmp", f"{root}/{name}"
         rows, writer = 0, None
         with filesystem.open_output_stream(temp) as sink:
             for batch in iterator:
