@@ -25,6 +25,7 @@ OPEN_END_CLAMP = "2100-12-31 00:00:00"
 STAMP_FORMATS = ("yyyy/MM/dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss.SSS", "yyyy-MM-dd HH:mm:ss")
 _SLASH_STAMP = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _DASH_STAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_ANY_STAMP = f"{_SLASH_STAMP}|{_DASH_STAMP}"
 
 
 def to_text(value) -> str:
@@ -114,8 +115,7 @@ def parse_stamp(text: Column) -> Column:
     daylight-saving rule ever moves the value.
     """
     t = F.trim(text)
-    shaped = t.rlike(_SLASH_STAMP) | t.rlike(_DASH_STAMP)
-    return F.when(shaped, F.regexp_replace(t, "/", "-").try_cast("timestamp_ntz"))
+    return F.when(t.rlike(_ANY_STAMP), F.translate(t, "/", "-").try_cast("timestamp_ntz"))
 
 
 def month_label(c: Column) -> Column:
