@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.time import as_datetime, ts_lit
-from wattlake.session import shuffle_partitions
 from wattlake.sources.archives import with_archive_order
 
 
@@ -32,8 +31,8 @@ def explode_range(df: DataFrame, first: Column, last: Column, step_minutes: int,
     blocks = df.withColumn("_first", first).withColumn("_last", last).where(
         F.col("_first") <= F.col("_last"))
     blocks = blocks.withColumn("_block", F.explode(F.sequence(F.col("_first"), F.col("_last"), day)))
-    n_parts = shuffle_partitions(df.sparkSession)
-    blocks = blocks.repartition(n_parts, *spread_by, "_block")
+    # No fixed count: adaptive execution sizes (and coalesces) these partitions.
+    blocks = blocks.repartition(*spread_by, "_block")
     block_end = F.least(F.col("_block") + day - step, F.col("_last"))
     cols = [c for c in df.columns if c != out_col]
     return blocks.select(*cols, F.explode(F.sequence(F.col("_block"), block_end, step)).alias(out_col))
