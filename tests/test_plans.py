@@ -132,3 +132,27 @@ def test_coverage_report_flags_partial_tables(spark, data_dir):
     for r in audits.coverage_report(spark, data_dir).collect():
         assert 0 <= r["present"] <= r["expected"]
         assert r["partial"] == (0 < r["present"] < r["expected"])
+
+
+def test_unit_interval_options(spark, data_dir):
+    default = plant.unit_intervals(spark, data_dir, "2024-07-31 00:00", "2024-08-01 00:00")
+    aligned = plant.unit_intervals(spark, data_dir, "2024-07-31 00:00", "2024-08-01 00:00",
+                                   aligned=True)
+    stamps = default.agg(F.min("settlementdate"), F.max("settlementdate")).first()
+    shifted = aligned.agg(F.min("settlementdate"), F.max("settlementdate")).first()
+    assert stamps[0] == dt.datetime(2024, 7, 31) and stamps[1] == dt.datetime(2024, 7, 31, 23, 55)
+    assert shifted[0] == dt.datetime(2024, 7, 31, 0, 5) and shifted[1] == dt.datetime(2024, 8, 1)
+    normal = plant.unit_intervals(spark, data_dir, "2024-07-31 00:00", "2024-08-01 00:00",
+                                  price_run="normal")
+    # Repeated normal-run rows of one interval resolve to the smallest price.
+    prices = spark.read.parquet(f"{data_dir}/region_price.parquet").where(
+        F.col("intervention") == 0).groupBy("settlementdate", "regionid").agg(
+        F.min("rrp").alias("normal_rrp"))
+    mismatched = normal.join(prices, ["settlementdate", "regionid"]).where(
+        ~F.col("dispatch_rrp").eqNullSafe(F.col("normal_rrp")))
+    assert mismatched.count() == 0
+    hourly = plant.unit_intervals(spark, data_dir, "2024-07-31 00:00", "2024-08-01 00:00",
+                                  load_minutes=60)
+    minutes = {r[0].minute for r in hourly.where(F.col("trading_totalcleared").isNotNull())
+               .select("settlementdate").distinct().collect()}
+    assert minutes <= {0}

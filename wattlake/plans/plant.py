@@ -36,21 +36,30 @@ def _units(df: DataFrame, duids: Sequence[str] | None) -> DataFrame:
 
 
 def unit_intervals(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END,
-                   duids: Sequence[str] | None = None) -> DataFrame:
+                   duids: Sequence[str] | None = None, *, aligned: bool = False,
+                   price_run: str = "preferred", load_minutes: int = 30) -> DataFrame:
     """The unit-interval table behind plant statistics.
 
     Grid: [start, end - 5 min] for every unit with a reading in (start, end].
-    Rows whose unit has no region at that time are dropped.
+    The grid therefore starts one point before the first reading the window
+    covers and ends one point short of the last; ``aligned=True`` uses the
+    (start, end] points instead.  Rows whose unit has no region at that time
+    are dropped.  ``price_run`` picks dispatch prices from the intervention run
+    where there is one ("preferred") or from the normal run only ("normal").
+    ``load_minutes`` is the bin of the half-hour load, 30 by default.
     """
+    if price_run not in ("preferred", "normal"):
+        raise ValueError("price_run must be 'preferred' or 'normal'")
     s, e = as_datetime(start), as_datetime(end)
     step = dt.timedelta(minutes=5)
+    first, last = (s + step, e) if aligned else (s, e - step)
     scada = _units(read_table(spark, data_dir, "unit_scada"), duids)
-    grid = fill_time_grid(scada, s, e - step, seen_after=s, seen_until=e)
+    grid = fill_time_grid(scada, first, last, seen_after=s, seen_until=e)
 
     # Half-hour load: mean of the filled points in (b - 30 min, b], at b only.  A window
     # over (unit, bin) holds at most six points and replaces an aggregate joined back
     # to the grid.
-    binned = grid.withColumn("_bin", ceil_to(F.col("settlementdate"), 30))
+    binned = grid.withColumn("_bin", ceil_to(F.col("settlementdate"), load_minutes))
     in_bin = Window.partitionBy("duid", "_bin")
     rows = binned.withColumn("trading_totalcleared", F.when(
         F.col("settlementdate") == F.col("_bin"), F.avg("scadavalue").over(in_bin))).drop("_bin")
@@ -60,20 +69,21 @@ def unit_intervals(spark: SparkSession, data_dir: str, start=WINDOW_START, end=W
                                         "source_file"), ["duid", "effectivedate"])
     rows = asof_join(rows, cap.select("duid", "effectivedate", "maxcapacity"), ["duid"],
                      "settlementdate", "effectivedate", right_cols=["maxcapacity"],
-                     bucket_minutes=24 * 60, bounds=(s, e - step))
+                     bucket_minutes=24 * 60, bounds=(first, last))
 
     summary = _units(read_table(spark, data_dir, "unit_summary"), duids)
     region = first_per_key(summary.select("duid", "start_date", "regionid", "source_file"),
                            ["duid", "start_date"], [("source_file", True)])
     rows = asof_join(rows, region.select("duid", "start_date", "regionid"), ["duid"],
                      "settlementdate", "start_date", right_cols=["regionid"],
-                     bucket_minutes=24 * 60, bounds=(s, e - step))
+                     bucket_minutes=24 * 60, bounds=(first, last))
     rows = rows.where(F.col("regionid").isNotNull())
 
     in_window = (F.col("settlementdate") >= ts_lit(s)) & (F.col("settlementdate") <= ts_lit(e))
     price = read_table(spark, data_dir, "region_price").where(in_window)
-    dispatch = prefer_intervention(price.select("settlementdate", "regionid", "intervention",
-                                                "rrp")).select(
+    runs = price if price_run == "preferred" else price.where(F.col("intervention") == 0)
+    dispatch = prefer_intervention(runs.select("settlementdate", "regionid", "intervention",
+                                               "rrp")).select(
         "settlementdate", "regionid", F.col("rrp").alias("dispatch_rrp"))
     trading = first_per_key(price.where(F.col("intervention") == 0).select(
         "settlementdate", "regionid", "rrp"), ["settlementdate", "regionid"], []).select(
