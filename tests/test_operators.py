@@ -266,3 +266,32 @@ def test_asof_join_without_key_spans_blocks(spark, left, right, direction):
                     right_time_as="rt", bucket_minutes=600)
     got = sorted([("k", *tuple(r)) for r in out.select("t", "rt", "v").collect()], key=repr)
     assert got == brute_asof(lrows, rrows, direction)
+
+
+def brute_resample(rows, width):
+    """Mean of non-NULL values per key and right-closed bin, every bin from first to last."""
+    bins: dict = {}
+    for k, m, v in rows:
+        end = -(-m // width) * width          # the bin end at or after the stamp
+        bins.setdefault(k, {}).setdefault(end, []).append(v)
+    out = []
+    for k, per in bins.items():
+        for end in range(min(per), max(per) + 1, width):
+            vals = [v for v in per.get(end, []) if v is not None]
+            out.append((k, at(end), sum(vals) / len(vals) if vals else None))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(1, 600).map(lambda m: 5 * m),
+                               st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=30))
+def test_resample_matches_brute_force(spark, rows):
+    data = [(k, at(m), None if v is None else float(v)) for k, m, v in rows]
+    df = spark.createDataFrame(data, "duid string, settlementdate timestamp_ntz, scadavalue double")
+    out = resample_mean(df, ["duid"], "settlementdate", "scadavalue", "mean")
+    got = sorted([tuple(r) for r in out.select("duid", "settlementdate", "mean").collect()],
+                 key=repr)
+    expected = brute_resample([(k, m, v) for k, m, v in rows], 30)
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    for g, e in zip(got, expected):
+        assert (g[2] is None and e[2] is None) or g[2] == pytest.approx(e[2])
