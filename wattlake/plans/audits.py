@@ -172,6 +172,21 @@ def archive_boundary_profile(spark: SparkSession, data_dir: str,
                       "first_stamps", "last_stamps")
 
 
+ARCHIVE_BOUNDARY_PROFILE_SQL = "\nUNION ALL\n".join(f"""
+SELECT * FROM (
+  WITH d AS (SELECT DISTINCT source_file, settlementdate AS t FROM {t}
+             WHERE settlementdate IS NOT NULL),
+  r AS (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY t) AS a,
+               row_number() OVER (PARTITION BY source_file ORDER BY t DESC) AS z FROM d),
+  e AS (SELECT source_file, list(t ORDER BY t) FILTER (WHERE a <= 3) AS first_stamps,
+               list(t ORDER BY t) FILTER (WHERE z <= 3) AS last_stamps FROM r GROUP BY source_file),
+  c AS (SELECT source_file, count(*) AS rows, min(settlementdate) AS min_time,
+               max(settlementdate) AS max_time FROM {t} GROUP BY source_file)
+  SELECT '{t}' AS table_name, c.source_file, c.rows, c.min_time, c.max_time,
+         e.first_stamps, e.last_stamps
+  FROM c LEFT JOIN e ON c.source_file = e.source_file)""" for t in ("unit_scada", "region_price"))
+
+
 def bidtype_set_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit and market day: bid types offered, with those missing from and extra
     to the unit's usual set (types present on at least half of its market days)."""
@@ -190,6 +205,24 @@ def bidtype_set_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.array_sort(F.array_except("bidtypes", "_usual")).alias("extra"))
 
 
+BIDTYPE_SET_AUDIT_SQL = """
+WITH t AS (SELECT duid, settlementdate, bidtype, count(*) AS n FROM bid_volumes
+           GROUP BY duid, settlementdate, bidtype),
+d AS (SELECT duid, settlementdate, list_sort(list(bidtype)) AS bidtypes, sum(n) AS rows
+      FROM t GROUP BY duid, settlementdate),
+days AS (SELECT duid, count(*) AS nd FROM d GROUP BY duid),
+td AS (SELECT duid, bidtype, count(*) AS ntd FROM t GROUP BY duid, bidtype),
+u AS (SELECT td.duid, list_sort(list(td.bidtype)) AS usual FROM td JOIN days USING (duid)
+      WHERE td.ntd * 2 >= days.nd GROUP BY td.duid)
+SELECT d.duid, d.settlementdate, d.bidtypes, CAST(d.rows AS BIGINT) AS rows,
+       list_sort(list_filter(coalesce(u.usual, []), lambda x: NOT list_contains(d.bidtypes, x)))
+         AS missing,
+       list_sort(list_filter(d.bidtypes, lambda x: NOT list_contains(coalesce(u.usual, []), x)))
+         AS extra
+FROM d LEFT JOIN u ON d.duid = u.duid
+"""
+
+
 def series_regularity_audit(spark: SparkSession, data_dir: str, step_minutes: int = 5) -> DataFrame:
     """Per unit: readings, first and last stamp, repeated stamps, off-grid stamps and
     gaps between consecutive on-grid stamps.
