@@ -24,7 +24,7 @@ from wattlake.operators.grid import fill_time_grid
 from wattlake.operators.metrics import (capacity_factor, energy_volume, output_ratio,
                                         ratio_at_peak, volume_weighted_price)
 from wattlake.operators.select import first_per_key, highest_version, prefer_intervention
-from wattlake.plans.reads import clean_registry
+from wattlake.plans.reads import REGISTRY_CLEAN_SQL, clean_registry
 from wattlake.sources.tables import read_table
 
 WINDOW_START = "2024-07-28 00:00"
@@ -289,3 +289,13 @@ TRADING_VWAP_SQL = _stats_sql([("trading_vwap", "trading_vwap")])
 PEAK_CAPACITY_FACTOR_SQL = _stats_sql([("nodal_peak_capacity_factor", "peak_capacity_factor")])
 TOP_DECILE_CAPACITY_FACTOR_SQL = _stats_sql(
     [("nodal_90th_percentile_capacity_factor", "top_decile_capacity_factor")])
+
+
+PLANT_REVENUE_SQL = f"""
+WITH ps AS ({PLANT_STATS_SQL}),
+rc AS ({REGISTRY_CLEAN_SQL})
+SELECT ps.month, ps.duid, rc.fuel_source_primary, rc.region, rc.participant, ps.volume,
+       ps.volume * ps.dispatch_vwap AS dispatch_revenue,
+       ps.volume * ps.trading_vwap AS trading_revenue
+FROM ps LEFT JOIN rc ON ps.duid = rc.duid
+"""
