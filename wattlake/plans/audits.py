@@ -106,6 +106,33 @@ def scope_archives(spark: SparkSession, data_dir: str, start="2024-08-01 00:00",
     return out
 
 
+# Window 2024-08-01 00:00 to 2024-08-02 00:00: range scope opens archives of July and
+# August (one day of look-back), all-history opens 2015-01 to August, end-only and
+# telemetry (no look-back) open August.
+SCOPE_ARCHIVES_SQL = """
+WITH f AS (
+  SELECT 'unit_scada' AS table_name, source_file FROM (SELECT DISTINCT source_file FROM unit_scada)
+  UNION ALL
+  SELECT 'unit_detail', source_file FROM (SELECT DISTINCT source_file FROM unit_detail)
+  UNION ALL
+  SELECT 'unit_summary', source_file FROM (SELECT DISTINCT source_file FROM unit_summary)
+  UNION ALL
+  SELECT DISTINCT 'telemetry_4s', 'FCAS_' || strftime(
+      to_timestamp(floor(epoch(timestamp) / 300) * 300)::TIMESTAMP, '%Y%m%d%H%M')
+  FROM telemetry_4s),
+p AS (SELECT table_name, source_file,
+             CASE WHEN table_name = 'telemetry_4s' THEN substr(source_file, 6, 6)
+                  ELSE regexp_extract(replace(replace(source_file, '%2523', '#'), '%23', '#'),
+                                      '^PUBLIC_(?:DVD_.+_|ARCHIVE#.+#FILE\\d+#)(\\d{6})010000$', 1)
+             END AS period
+      FROM f)
+SELECT table_name, source_file FROM p
+WHERE (table_name = 'unit_scada' AND period BETWEEN '202407' AND '202408')
+   OR (table_name = 'unit_detail' AND period BETWEEN '201501' AND '202408')
+   OR (table_name IN ('unit_summary', 'telemetry_4s') AND period = '202408')
+"""
+
+
 def coverage_report(spark: SparkSession, data_dir: str, start="2024-07-25 00:00",
                     end="2024-08-10 00:00") -> DataFrame:
     """Per table: granules the window [start, end) needs, how many have data, and
@@ -137,6 +164,31 @@ def coverage_report(spark: SparkSession, data_dir: str, start="2024-07-25 00:00"
     return out
 
 
+COVERAGE_REPORT_SQL = """
+WITH months AS (SELECT DISTINCT strftime(m, '%Y%m') AS g FROM (SELECT unnest(generate_series(
+        TIMESTAMP '2024-07-01 00:00:00', TIMESTAMP '2024-08-09 23:59:59', INTERVAL 1 MONTH)) AS m)),
+arch AS (SELECT 'unit_scada' AS table_name,
+                regexp_extract(source_file, '(\\d{6})010000$', 1) AS g FROM unit_scada
+         UNION SELECT 'region_price', regexp_extract(source_file, '(\\d{6})010000$', 1)
+         FROM region_price),
+monthly AS (SELECT t.table_name, count(*) AS expected,
+                   count(*) FILTER (WHERE a.g IS NOT NULL) AS present
+            FROM (SELECT * FROM months, (VALUES ('unit_scada'), ('region_price')) v(table_name)) t
+            LEFT JOIN (SELECT DISTINCT table_name, g FROM arch) a
+              ON a.table_name = t.table_name AND a.g = t.g
+            GROUP BY t.table_name),
+slots AS (SELECT 'telemetry_4s' AS table_name, 4608 AS expected,
+                 count(DISTINCT floor((epoch_us(timestamp)
+                       - epoch_us(TIMESTAMP '2024-07-25 00:00:00')) / 300000000)) AS present
+          FROM telemetry_4s
+          WHERE timestamp >= TIMESTAMP '2024-07-25 00:00:00'
+            AND timestamp < TIMESTAMP '2024-08-10 00:00:00')
+SELECT table_name, CAST(expected AS BIGINT) AS expected, CAST(present AS BIGINT) AS present,
+       present > 0 AND present < expected AS partial
+FROM (SELECT * FROM monthly UNION ALL SELECT * FROM slots)
+"""
+
+
 def _coverage(table: str, needed: DataFrame, present: DataFrame) -> DataFrame:
     joined = needed.join(present.withColumn("_has", F.lit(1)), "granule", "left")
     agg = joined.agg(F.count(F.lit(1)).alias("expected"), F.count("_has").alias("present"))
