@@ -99,3 +99,21 @@ def stream_half_hour_output(spark: SparkSession, data_dir: str, out_dir: str | N
                              "batch_id bigint").parquet(f"{base}/table")
     latest = first_per_key(rows, ["duid", "settlementdate"], [("batch_id", False)])
     return latest.select("duid", "settlementdate", "totalcleared")
+
+
+# The streamed result equals the batch half-hour means without gap filling: one row
+# per unit and bin that holds readings, each stamp's value picked as dedup picks it.
+STREAM_HALF_HOUR_OUTPUT_SQL = """
+WITH s AS (SELECT settlementdate, duid, scadavalue, source_file,
+  regexp_extract(replace(replace(source_file, '%2523', '#'), '%23', '#'), '(\\d{6})010000$', 1)
+    AS _period,
+  CASE WHEN replace(replace(source_file, '%2523', '#'), '%23', '#') LIKE 'PUBLIC_ARCHIVE#%'
+       THEN CAST(regexp_extract(replace(replace(source_file, '%2523', '#'), '%23', '#'),
+                                '#FILE(\\d+)#', 1) AS BIGINT) ELSE 1 END AS _chunk
+  FROM unit_scada),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY settlementdate, duid
+        ORDER BY _period, _chunk, source_file, scadavalue NULLS FIRST) AS rn FROM s) WHERE rn = 1)
+SELECT duid, to_timestamp(ceil(epoch(settlementdate) / 1800) * 1800)::TIMESTAMP AS settlementdate,
+       avg(scadavalue) AS totalcleared
+FROM d GROUP BY 1, 2
+"""
