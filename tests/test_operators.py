@@ -295,3 +295,20 @@ def test_resample_matches_brute_force(spark, rows):
     assert [g[:2] for g in got] == [e[:2] for e in expected]
     for g, e in zip(got, expected):
         assert (g[2] is None and e[2] is None) or g[2] == pytest.approx(e[2])
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["U1", "U2", "U3"]), st.integers(0, 40),
+                               st.integers(1, 4)), max_size=25))
+def test_carry_in_global_matches_brute_force(spark, rows):
+    data = [(d, dt.datetime(2024, 1, 1) + dt.timedelta(days=t), v) for d, t, v in rows]
+    df = spark.createDataFrame(data, "duid string, effectivedate timestamp_ntz, versionno long")
+    start = dt.datetime(2024, 1, 21)
+    out = carry_in_global(df, "effectivedate", start, tie_break=[("versionno", False)])
+    got = sorted(tuple(r) for r in out.collect())
+    expected = [r for r in data if r[1] >= start]
+    earlier = [r for r in data if r[1] < start]
+    if earlier:
+        # Latest stamp, then highest version, then the smallest unit name.
+        expected.append(min(earlier, key=lambda r: (-r[1].timestamp(), -r[2], r[0])))
+    assert got == sorted(expected)
