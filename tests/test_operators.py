@@ -312,3 +312,22 @@ def test_carry_in_global_matches_brute_force(spark, rows):
         # Latest stamp, then highest version, then the smallest unit name.
         expected.append(min(earlier, key=lambda r: (-r[1].timestamp(), -r[2], r[0])))
     assert got == sorted(expected)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(1, 4)),
+                               st.sampled_from(["f1", "f2", "f3"]), st.integers(0, 9)),
+                     min_size=1, max_size=30))
+def test_first_per_key_matches_brute_force(spark, rows):
+    """Highest version first (NULL last), then smallest file, then smallest value."""
+    from wattlake.operators.select import first_per_key
+
+    df = spark.createDataFrame(rows, "k string, versionno long, source_file string, v long")
+    out = first_per_key(df, ["k"], [("versionno", False), ("source_file", True)])
+    got = sorted((tuple(r) for r in out.select("k", "versionno", "source_file", "v").collect()),
+                 key=repr)
+    expected = []
+    for key in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == key]
+        expected.append(min(group, key=lambda r: (r[1] is None, -(r[1] or 0), r[2], r[3])))
+    assert got == sorted(expected, key=repr)
