@@ -2,15 +2,16 @@
 
 Jobs that must write intermediate tables (ingest stores, exported results,
 streaming checkpoints) put them under the cluster's shared checkpoint folder,
-read from the session as ``spark.checkpoint.dir``.  Nothing is written to a
-machine-local temporary folder.
+read from the session as ``spark.checkpoint.dir``.  A temporary folder stands in
+for it only under a local master, where one machine does all the work.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -38,26 +39,31 @@ def build_session(master: str | None = None, app_name: str = "wattlake",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+def shared_root(spark: SparkSession) -> str:
+    """The folder for working tables, which every executor can reach.
+
+    It is the session's ``spark.checkpoint.dir``, or the folder the running
+    context already checkpoints to.  A local master has no other machines, so
+    there an unset folder becomes a temporary one; any other master gets an
+    error rather than files that only one machine can see.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="wattlake-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def shared_root(spark: SparkSession) -> str:
-    """Where jobs keep their working tables: the checkpoint folder, else the warehouse.
-
-    Both are folders a cluster configures to be reachable from every executor.
-    """
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint."""
+    spark = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return frame.checkpoint()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
