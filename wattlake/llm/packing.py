@@ -12,48 +12,81 @@ Tasks number the documents of each length and read their place from the plan.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wattlake.llm.common import read_table
 from wattlake.session import checkpointed, shuffle_partitions
 
-# A single space between two other characters always starts a new token.
+# A single space between two other characters always starts a new token.  Where blanks don't meet and no
+# other mark comes before a comma or stop, so do these and line ends.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
+CROWDED = re.compile(r"[\W_](?:[.,]|(?<=\s)\s)")
+# How byte-level tokenizers cut a text before merging.
+TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 600_000
 
 
+def merge_ranks(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte strings by merge rank, and special tokens, of a byte-level BPE tokenizer's JSON definition."""
+    spec = json.loads(tokenizer)
+    vocabulary, special = spec["model"]["vocab"], {token["content"]: token["id"] for token in spec["added_tokens"]}
+    merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+    order = [vocabulary[a + b] for a, b in merges]
+    if spec["pre_tokenizer"]["type"] != "ByteLevel" or order != sorted(order):
+        raise ValueError("the tokenizer is not a byte-level BPE with ids in the order of its merges")
+    # Printable Latin-1 characters stand for their own bytes, characters from 256 on for the other bytes in turn.
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    byte = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - shown))}
+    return {bytes(map(byte.__getitem__, word)): n for word, n in vocabulary.items() if word not in special}, special
+
+
 class WordTokens(dict):
     """Ids of words met so far, as packed 32-bit integers; forgets all when full."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        ranks, special = merge_ranks(tokenizer)
+        self.encoding = tiktoken.Encoding("words", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+
+    def __missing__(self, part: str) -> bytes:
+        if self.special.search(part):
+            ids = self.encoding.encode(part, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(part)
+        packed = array("I", ids).tobytes()
+        if len(part) <= 64:
+            self[part] = packed
+        return packed
+
+    @staticmethod
+    def parts(text: str) -> list[str]:
+        """A text in parts that are tokenized alike alone and together."""
+        if "\0" in text or CROWDED.search(text):
+            first, *rest = WORD_START.split(text)
+            return [first, *[" " + part for part in rest]]
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace(".", "\0.").replace(",", "\0,").split("\0")
 
     def encode(self, text: str) -> bytes:
-        words = WORD_START.split(text)
-        words[1:] = [" " + word for word in words[1:]]
-        if new := [word for word in set(words) if word not in self]:
-            if len(self) + len(new) > REMEMBERED_WORDS:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, self.parts(text)))
 
 
 def _tokens(tokenizer: str, kept: dict[int, WordTokens] = {}) -> WordTokens:
     """One tokenizer per definition and worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     key = hash(tokenizer)
     if key not in kept:
         kept.clear()
