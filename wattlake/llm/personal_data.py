@@ -7,9 +7,10 @@ or an @.  Neighbouring tokens share a potential, and so do distant tokens that a
 equal or end in the same digits.  Loopy message passing carries the labels of
 pattern matches to them, and tokens whose label becomes near certain are added.
 
-The potentials are estimated piece by piece from pattern matches over the whole
-corpus: how often each token shape, each pair of neighbours and each pair of
-similar tokens has which labels.
+The potentials of tokens and neighbours are estimated piece by piece from pattern
+matches over the whole corpus: how often each token shape and each pair of
+neighbours has which labels.  How firmly similar tokens agree is a parameter: the
+patterns miss just the other forms of a number, so it can't be learned from them.
 """
 
 from __future__ import annotations
@@ -103,7 +104,7 @@ class Tokens:
 
 
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each shape has each label, and each kind of link each pair of labels."""
+    """How often each shape has each label, and neighbours each pair of labels."""
     for batch in batches:
         seen: Counter[tuple[str, int, int]] = Counter()
         for text in batch.column("text"):
@@ -112,7 +113,6 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 label = tokens.label.tolist()
                 seen.update((shape(word), y, 0) for word, y in zip(tokens.words, label))
                 seen.update(("\nchain", label[k], label[k + 1]) for k in tokens.chain)
-                seen.update(("\nskip", label[i], label[j]) for i, j in tokens.skips)
         rows = [*zip(*seen)] or [(), (), ()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(rows[0], pa.string()), pa.array(rows[1], pa.int32()), pa.array(rows[2], pa.int32()),
@@ -122,19 +122,16 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LabelField:
     """Potentials of the random field and their use on one document."""
 
-    def __init__(self, shapes: dict[str, np.ndarray], chain: np.ndarray, skip: np.ndarray):
-        prior = np.r_[20.0, np.full(LABELS - 1, 0.05)]
+    def __init__(self, shapes: dict[str, np.ndarray], chain: np.ndarray, agreement: float):
+        prior = np.r_[4.0, np.full(LABELS - 1, 0.05)]
         self.unseen = prior / prior.sum()
         self.shapes = {name: (n + prior) / (n + prior).sum() for name, n in shapes.items()}
 
-        def potential(pairs: np.ndarray) -> np.ndarray:
-            """How much more often two labels meet than by chance, alike in both directions."""
-            pairs = pairs + pairs.T + 1.0
-            share = pairs / pairs.sum()
-            return np.clip(share / np.outer(share.sum(axis=0), share.sum(axis=1)), 0.02, 50.0)
-
-        self.chain = potential(chain)
-        self.skip = potential(skip + 10 * np.eye(LABELS))
+        # How much more often two labels are neighbours than by chance, alike in both directions.
+        pairs = chain + chain.T + 1.0
+        share = pairs / pairs.sum()
+        self.chain = np.clip(share / np.outer(share.sum(axis=0), share.sum(axis=1)), 0.02, 50.0)
+        self.skip = np.where(np.eye(LABELS, dtype=bool), agreement, 1.0)
 
     def beliefs(self, tokens: Tokens, turns: int = 12) -> np.ndarray:
         """Label probabilities of each token; tokens in pattern matches keep their label."""
@@ -188,11 +185,12 @@ class LabelField:
         return trimmed
 
 
-def learn_field(docs: DataFrame, text_col: str = "text", least: int = 3) -> LabelField:
+def learn_field(docs: DataFrame, text_col: str = "text", least: int = 3, agreement: float = 5000.0) -> LabelField:
     """Estimate the potentials from pattern matches in all texts.
 
     Shapes that no pattern match has, or that occur fewer than ``least`` times,
     are left to the prior, so the driver gets only the forms of personal data.
+    ``agreement``: the odds that two similar tokens have the same label.
     """
     counted = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL").mapInArrow(
         _observe, "shape string, label int, other int, n long").groupBy("shape").agg(
@@ -203,7 +201,7 @@ def learn_field(docs: DataFrame, text_col: str = "text", least: int = 3) -> Labe
     grids = {row["shape"]: np.array(row[1:], float).reshape(LABELS, LABELS) for row in rows}
     none = np.zeros((LABELS, LABELS))
     return LabelField({name: grid[:, 0] for name, grid in grids.items() if name[0] != "\n"},
-                      grids.get("\nchain", none), grids.get("\nskip", none))
+                      grids.get("\nchain", none), agreement)
 
 
 SPANS = "array<struct<kind:string,start:int,end:int,pattern:boolean>>"
