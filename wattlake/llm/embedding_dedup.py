@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wattlake.llm.common import connected_components, local_roots, read_table, tile_keys
 from wattlake.session import checkpointed
@@ -69,6 +70,19 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     return axes
 
 
+def _cells(axes: dict[int, np.ndarray], width: float):
+    """Add ``cell``: the first principal coordinate of each unit vector, in steps as wide as linked rows may differ."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.asarray(batch.column("dim"))
+            for dim in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == dim))
+                first = _unit(_matrix(part.column("vec"))) @ axes[int(dim)][:, 0]
+                cell = pa.array(np.floor(first / width).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([*part.columns, cell], [*part.schema.names, "cell"])
+    return place
+
+
 def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of unit rows, in principal order, whose inner product reaches the threshold."""
     floor, dim = threshold - 1e-9, a.shape[1]
@@ -130,16 +144,9 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     classes = checkpointed(rows.where(usable).groupBy("label", "vec").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("dim", F.size("vec")))
     axes = principal_axes(classes)
-    leading = {dim: [float(x) for x in a[:, 0]] for dim, a in axes.items()}
-
-    # The first principal coordinate of each unit vector, cut into cells as wide as linked rows may differ.
     width = float(np.sqrt(max(2 - 2 * threshold, 1e-6))) * (1 + 1e-6)
-    axis = F.create_map(*[x for dim, a in leading.items() for x in (F.lit(dim), F.array(*map(F.lit, a)))]) \
-        if leading else F.create_map().cast("map<int,array<double>>")
-    top = F.array_max(F.transform("vec", F.abs))
-    dot = F.aggregate(F.zip_with("vec", axis[F.col("dim")], lambda x, y: x / top * y), F.lit(0.0), lambda s, x: s + x)
-    norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x / top * (x / top)))
-    placed = classes.withColumn("cell", F.floor(dot / norm / width).cast("long"))
+    placed = checkpointed(classes.mapInArrow(_cells(axes, width), StructType(
+        [*classes.schema.fields, StructField("cell", LongType())])))
     where = ["label", "dim", "cell"]
     cells = checkpointed(placed.groupBy(*where).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("chunks")))
     shifted = {name: cells.select("label", "dim", (F.col("cell") + by).alias("cell"), F.col("chunks").alias(name))
