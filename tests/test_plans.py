@@ -79,7 +79,7 @@ def test_stream_half_hour_equals_batch_resample(spark, data_dir, scratch):
     out = f"{scratch}/stream-half-{uuid.uuid4().hex[:8]}"
     streamed = stream_half_hour_output(spark, data_dir, out_dir=out)
     batch = settlement.half_hour_load(spark, data_dir).where(F.col("totalcleared").isNotNull())
-    got = {(r[0], r[1]): r[2] for r in streamed.where(F.col("totalcleared").isNotNull()).collect()}
+    got = {(r[0], r[1]): r[2] for r in streamed.collect()}
     expected = {(r[0], r[1]): r[2] for r in batch.collect()}
     assert got.keys() == expected.keys()
     for k, v in expected.items():

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.text import strip
 from wattlake.functions.time import parse_stamp
 
 # A plain decimal number: optional sign, digits with an optional fraction, an
@@ -21,13 +22,13 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 def infer_types(df: DataFrame, columns=None) -> dict[str, str]:
     """Map each column to 'timestamp', 'double' or 'string'.
 
-    White space around values is ignored; all-NULL columns stay 'string'.
+    White space around values is ignored; an empty value is text.  All-NULL columns stay 'string'.
     """
     columns = list(columns or df.columns)
     checks = []
     for i, c in enumerate(columns):
-        v = F.trim(F.col(c).cast("string"))
-        present = v.isNotNull() & (v != "")
+        v = strip(F.col(c).cast("string"))
+        present = v.isNotNull()
         checks += [
             F.count(F.when(present, 1)).alias(f"n{i}"),
             F.bool_and(~present | parse_stamp(v).isNotNull()).alias(f"t{i}"),
@@ -52,7 +53,7 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     cols = []
     for c in df.columns:
         t = types.get(c, "string")
-        v = F.trim(F.col(c))
+        v = strip(F.col(c))
         if t == "timestamp":
             cols.append(parse_stamp(v).alias(c))
         elif t == "double":

@@ -64,6 +64,16 @@ def as_datetime(value) -> dt.datetime:
     raise ValueError(f"malformed time bound {value!r}")
 
 
+def window_end(value) -> dt.datetime:
+    """The last stamp of a window whose end is given as text, date or naive datetime.
+
+    An end without a time of day covers its whole day, up to the following midnight.
+    """
+    whole_day = (isinstance(value, dt.date) and not isinstance(value, dt.datetime)
+                 or isinstance(value, str) and len(value.strip()) <= len("2024-07-31"))
+    return as_datetime(value) + dt.timedelta(days=1 if whole_day else 0)
+
+
 def minutes(n: float) -> Column:
     return F.make_dt_interval(mins=F.lit(int(n))) if float(n).is_integer() else \
         F.make_dt_interval(secs=F.lit(float(n) * 60.0))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.time import (MICROS_PER_MINUTE, as_datetime, epoch_micros, floor_to,
-                                     on_grid, ts_lit)
+                                     on_grid, ts_lit, window_end)
 from wattlake.sources.archives import archive_fields, period_start
 from wattlake.sources.scan import scope_bounds
 from wattlake.sources.tables import spec, read_table
@@ -85,7 +85,7 @@ def scope_archives(spark: SparkSession, data_dir: str, start="2024-08-01 00:00",
                    end="2024-08-02 00:00",
                    tables=("unit_scada", "unit_detail", "unit_summary", "telemetry_4s")) -> DataFrame:
     """Archive files a window read must open, per table and its scope rule."""
-    s, e = as_datetime(start), as_datetime(end)
+    s, e = as_datetime(start), window_end(end)
     out = None
     for t in tables:
         sp = spec(t)
@@ -137,7 +137,7 @@ def coverage_report(spark: SparkSession, data_dir: str, start="2024-07-25 00:00"
                     end="2024-08-10 00:00") -> DataFrame:
     """Per table: granules the window [start, end) needs, how many have data, and
     whether coverage is partial (some but not all)."""
-    s, e = as_datetime(start), as_datetime(end)
+    s, e = as_datetime(start), window_end(end)
     months = []
     cur = dt.datetime(s.year, s.month, 1)
     while cur < e:

@@ -22,26 +22,30 @@ OFFER_KEY = ["duid", "bidtype", "direction", "interval_datetime"]
 PRICE_KEY = ["settlementdate", "duid", "bidtype", "direction"]
 
 
+BAND_VOLUMES = [f"bandavail{i}" for i in range(1, BANDS + 1)]
+
+
 def offers_in_force(volumes: DataFrame) -> DataFrame:
     """One volume offer per unit, bid type, direction and interval: the latest made.
 
     Grouping compares a NULL direction as equal.  Exact repeats collapse and
-    equal offer stamps go to the smallest archive name.
+    equal offer stamps go to the smallest archive name, then to the smallest
+    volumes.  The same columns decide whatever a job reads, so all jobs keep the
+    same offer.
     """
-    return latest_offer(volumes, OFFER_KEY)
+    return latest_offer(volumes.select(*OFFER_KEY, "offerdate", "source_file", "maxavail", *BAND_VOLUMES), OFFER_KEY)
 
 
 def bids_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    volumes = read_table(spark, data_dir, "bid_volumes").select(
-        *OFFER_KEY, "offerdate", "maxavail", "bandavail1", "bandavail10", "source_file")
-    return offers_in_force(volumes).select(*OFFER_KEY, "offerdate", "maxavail", "bandavail1",
-                                           "bandavail10")
+    return offers_in_force(read_table(spark, data_dir, "bid_volumes")).select(
+        *OFFER_KEY, "offerdate", "maxavail", "bandavail1", "bandavail10")
 
 
+_OFFER_ORDER = "offerdate DESC, source_file, " + ", ".join(
+    f"{c} NULLS FIRST" for c in ["maxavail", *BAND_VOLUMES])
 BIDS_IN_FORCE_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY duid, bidtype, direction, interval_datetime
-    ORDER BY offerdate DESC, source_file, maxavail NULLS FIRST, bandavail1 NULLS FIRST,
-             bandavail10 NULLS FIRST) AS rn
+    ORDER BY """ + _OFFER_ORDER + """) AS rn
   FROM bid_volumes)
 SELECT duid, bidtype, direction, interval_datetime, offerdate, maxavail, bandavail1, bandavail10
 FROM r WHERE rn = 1
@@ -79,8 +83,7 @@ def bid_stack_from(volumes: DataFrame, prices: DataFrame) -> DataFrame:
     are unpivoted together afterwards, so the join carries one row per offer
     instead of one per band.
     """
-    vol = offers_in_force(volumes.select(*OFFER_KEY, "offerdate", "source_file",
-                                         *[f"bandavail{i}" for i in range(1, BANDS + 1)]))
+    vol = offers_in_force(volumes)
     price = first_per_key(
         prices.select(*PRICE_KEY, "versionno", "offerdate", "source_file",
                       *[f"priceband{i}" for i in range(1, BANDS + 1)]),
@@ -108,8 +111,7 @@ _BID_STACK_BANDS = "\n    UNION ALL\n    ".join(
 BID_STACK_SQL = """
 WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (
       PARTITION BY duid, bidtype, direction, interval_datetime
-      ORDER BY offerdate DESC, source_file, """ + ", ".join(
-    f"bandavail{i} NULLS FIRST" for i in range(1, BANDS + 1)) + """) AS rn FROM bid_volumes)
+      ORDER BY """ + _OFFER_ORDER + """) AS rn FROM bid_volumes)
     WHERE rn = 1),
 p AS (SELECT *, settlementdate + INTERVAL 245 MINUTE AS price_from FROM (
       SELECT *, row_number() OVER (PARTITION BY settlementdate, duid, bidtype, direction

@@ -18,13 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.time import as_datetime, ceil_to, month_label, ts_lit
+from wattlake.functions.time import as_datetime, ceil_to, month_label, ts_lit, window_end
 from wattlake.operators.asof import asof_join
 from wattlake.operators.grid import fill_time_grid
 from wattlake.operators.metrics import (capacity_factor, energy_volume, output_ratio,
                                         ratio_at_peak, volume_weighted_price)
 from wattlake.operators.select import first_per_key, highest_version, prefer_intervention
 from wattlake.plans.reads import REGISTRY_CLEAN_SQL, clean_registry
+from wattlake.session import scratch_dir
 from wattlake.sources.tables import read_table
 
 WINDOW_START = "2024-07-28 00:00"
@@ -50,7 +51,7 @@ def unit_intervals(spark: SparkSession, data_dir: str, start=WINDOW_START, end=W
     """
     if price_run not in ("preferred", "normal"):
         raise ValueError("price_run must be 'preferred' or 'normal'")
-    s, e = as_datetime(start), as_datetime(end)
+    s, e = as_datetime(start), window_end(end)
     step = dt.timedelta(minutes=5)
     first, last = (s + step, e) if aligned else (s, e - step)
     scada = _units(read_table(spark, data_dir, "unit_scada"), duids)
@@ -171,14 +172,14 @@ def plant_stats(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WIND
                 duids: Sequence[str] | None = None, out_path: str | None = None) -> DataFrame:
     """Monthly performance per unit from six tables.
 
-    With ``out_path`` the result is written as Parquet partitioned by month
-    (replacing only the months it holds) and the written table is returned.
+    The result is written as Parquet partitioned by month, by default in a fresh
+    folder among the session's working tables, and the written table is returned.
+    Writing to a table that exists replaces only the months of the result.
     """
     stats = plant_stats_from_intervals(unit_intervals(spark, data_dir, start, end, duids))
-    if out_path is None:
-        return stats
+    out_path = out_path or scratch_dir(spark, "plant-stats")
     save_by_month(stats, out_path)
-    written = spark.read.parquet(out_path)
+    written = spark.read.schema(stats.schema).parquet(out_path)
     return written.select(*stats.columns)
 
 
@@ -191,7 +192,7 @@ def save_by_month(df: DataFrame, path: str) -> None:
 def plant_revenue(spark: SparkSession, data_dir: str, start=WINDOW_START,
                   end=WINDOW_END) -> DataFrame:
     """Monthly statistics with fuel, region and owner attached, and revenue at both prices."""
-    stats = plant_stats(spark, data_dir, start, end)
+    stats = plant_stats_from_intervals(unit_intervals(spark, data_dir, start, end))
     registry = clean_registry(read_table(spark, data_dir, "unit_registry"))
     reg_cols = [c for c in ("fuel_source_primary", "region", "participant") if c in registry.columns]
     joined = stats.join(registry.select("duid", *reg_cols), "duid", "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.time import as_datetime, ceil_to, ts_lit
+from wattlake.functions.time import as_datetime, ceil_to, ts_lit, window_end
 from wattlake.operators.asof import asof_join
 from wattlake.operators.grid import fill_time_grid
 from wattlake.operators.resample import resample_mean
@@ -28,7 +28,7 @@ def settlement_cost(spark: SparkSession, data_dir: str, start="2024-07-29 00:00"
     region is the one registered at each stamp, and only stamps with a price
     for that region count.
     """
-    s, e = as_datetime(start), as_datetime(end)
+    s, e = as_datetime(start), window_end(end)
     scada = read_table(spark, data_dir, "unit_scada")
     grid = fill_time_grid(scada, s, e, seen_after=s, seen_until=e)
     summary = read_table(spark, data_dir, "unit_summary")
@@ -136,11 +136,12 @@ def demand_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
         "settlementdate", "regionid", "intervention", "rrp")).drop("intervention")
     demand = prefer_intervention(read_table(spark, data_dir, "region_summary").select(
         "settlementdate", "regionid", "intervention", "totaldemand")).drop("intervention")
-    rows = price.join(demand, ["settlementdate", "regionid"], "inner").where(
-        F.col("rrp").isNotNull() & F.col("totaldemand").isNotNull())
+    rows = price.join(demand, ["settlementdate", "regionid"], "inner")
+    # Demand counts only beside a price; a bin without any stays, with a null price.
+    weight = F.when(F.col("rrp").isNotNull(), F.col("totaldemand"))
     binned = rows.withColumn("_bin", ceil_to(F.col("settlementdate"), 30))
     out = binned.groupBy("regionid", "_bin").agg(
-        F.try_divide(F.sum(F.col("rrp") * F.col("totaldemand")), F.sum("totaldemand"))
+        F.try_divide(F.sum(F.col("rrp") * weight), F.sum(weight))
         .alias("price"))
     return out.select("regionid", F.col("_bin").alias("settlementdate"), "price")
 
@@ -154,11 +155,9 @@ d AS (SELECT * FROM (SELECT settlementdate, regionid, totaldemand, row_number()
     AS rn FROM region_summary) WHERE rn = 1),
 j AS (SELECT p.regionid, to_timestamp(ceil(epoch(p.settlementdate) / 1800) * 1800)::TIMESTAMP
              AS bin, rrp, totaldemand
-      FROM p JOIN d ON p.settlementdate = d.settlementdate AND p.regionid = d.regionid
-      WHERE rrp IS NOT NULL AND totaldemand IS NOT NULL)
+      FROM p JOIN d ON p.settlementdate = d.settlementdate AND p.regionid = d.regionid)
 SELECT regionid, bin AS settlementdate,
-       CASE WHEN sum(totaldemand) = 0 THEN NULL
-            ELSE sum(rrp * totaldemand) / sum(totaldemand) END AS price
+       sum(rrp * totaldemand) / nullif(sum(totaldemand) FILTER (rrp IS NOT NULL), 0) AS price
 FROM j GROUP BY regionid, bin
 """
 

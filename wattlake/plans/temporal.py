@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.time import as_datetime
+from wattlake.functions.time import as_datetime, window_end
 from wattlake.operators.asof import asof_join
 from wattlake.operators.carry_in import carry_in_by_key, carry_in_global
 from wattlake.operators.grid import fill_time_grid
@@ -59,12 +59,16 @@ SELECT duid, effectivedate, versionno, registeredcapacity, maxcapacity FROM r WH
 
 def auto_key(columns: Sequence[str], version_col: str = "versionno") -> list[str]:
     """Key columns implied by a frame's columns: the union of the primary keys of
-    every catalogued table whose whole key is present, minus the version."""
+    every catalogued table whose whole key is present, minus the version.  Where no
+    table's whole key is left, every column that is part of some key counts."""
     present = set(columns)
     key: list[str] = []
     for sp in CATALOGUE.values():
         if set(sp.key) <= present:
             key += [c for c in sp.key if c not in key and c != version_col]
+    key = key or [c for sp in CATALOGUE.values() for c in sp.key if c in present and c != version_col]
+    if not key:
+        raise ValueError(f"none of the columns {list(columns)} is part of a table's key")
     return [c for c in columns if c in key]
 
 
@@ -193,7 +197,7 @@ FROM t
 def scada_time_grid(spark: SparkSession, data_dir: str, start="2024-07-31 00:00",
                     end="2024-08-01 00:00") -> DataFrame:
     """Every unit seen in (start, end] at every 5-minute point of [start, end)."""
-    s, e = as_datetime(start), as_datetime(end)
+    s, e = as_datetime(start), window_end(end)
     scada = read_table(spark, data_dir, "unit_scada")
     return fill_time_grid(scada, s, e - dt.timedelta(minutes=5), seen_after=s, seen_until=e)
 

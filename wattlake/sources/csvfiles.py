@@ -63,19 +63,19 @@ def read_lookup_csv(spark: SparkSession, paths: Sequence[str] | str,
     return df.select(*[F.regexp_replace(F.col(c), r"^\s+|\s+$", "").alias(c) for c in columns])
 
 
-def read_header_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType,
-                    max_fields: int = 64) -> DataFrame:
+def read_header_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
     """Rows of header CSVs bound by each file's own header, cast to ``schema``.
 
     A column a file lacks is a typed NULL.  Each row keeps its file path.
-    Fields beyond ``max_fields`` are not read; raise it for wider files.
+    The widest line sets how many fields are read.
     """
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_fields)])
+    width = spark.read.text(list(paths)).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     raw = (spark.read.schema(raw_schema).option("multiLine", True).option("quote", '"')
            .option("escape", '"').option("header", False).csv(list(paths)))
     lines = raw.select(F.col("_metadata.file_path").alias("file_path"),
                        F.monotonically_increasing_id().alias("line_id"),
-                       F.array(*[F.col(f"_c{i}") for i in range(max_fields)]).alias("fields"))
+                       F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"))
     # One header per file: its first line.  The per-file table is one row per file.
     first = lines.groupBy("file_path").agg(F.min("line_id").alias("header_id"))
     headers = lines.join(first.withColumnRenamed("header_id", "line_id"),

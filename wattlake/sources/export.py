@@ -17,6 +17,8 @@ from wattlake.session import scratch_dir
 from wattlake.sources.tables import read_table
 
 STAMP_FORMAT = "yyyy/MM/dd HH:mm:ss"
+# Text is written and read as it is: outer blanks stay and a quote is doubled.
+KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def export_csv(df: DataFrame, base_dir: str, name: str) -> str:
@@ -24,6 +26,7 @@ def export_csv(df: DataFrame, base_dir: str, name: str) -> str:
     path = f"{base_dir.rstrip('/')}/{name}"
     (df.write.mode("overwrite").option("header", True)
        .option("timestampNTZFormat", STAMP_FORMAT).option("timestampFormat", STAMP_FORMAT)
+       .options(**KEEP_TEXT)
        .csv(path))
     return path
 
@@ -31,7 +34,7 @@ def export_csv(df: DataFrame, base_dir: str, name: str) -> str:
 def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
     """A written CSV result read back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.option("header", True).option("multiLine", True).options(**KEEP_TEXT).schema(schema).csv(path)
 
 
 def export_region_prices(spark: SparkSession, data_dir: str, base_dir: str | None = None,

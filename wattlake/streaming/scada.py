@@ -3,8 +3,8 @@
 Both read unit output as a file stream, keep event-time state bounded by a
 watermark, checkpoint their progress, and append to an output table, so a
 stopped query restarts where it left off.  The watermark is set on a
-TIMESTAMP copy of the zone-less stamp (Spark does not accept NTZ there); the
-session zone is UTC, so the copy is the same instant.
+TIMESTAMP copy of the zone-less stamp (Spark does not accept NTZ there), made
+from its microseconds, so the session's time zone plays no part.
 """
 
 from __future__ import annotations
@@ -12,18 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.functions.time import epoch_micros, from_epoch_micros
 from wattlake.operators.select import first_per_key
 from wattlake.session import scratch_dir
 from wattlake.sources.archives import with_archive_order
-from wattlake.sources.tables import UNIT_SCADA
+from wattlake.sources.tables import UNIT_SCADA, table_path
 
 
 def scada_stream(spark: SparkSession, data_dir: str, table: str = "unit_scada",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(UNIT_SCADA.schema).option("pathGlobFilter", f"{table}.parquet")
+    """Rows of a table, one file or a folder of part files, as they arrive."""
+    reader = spark.readStream.schema(UNIT_SCADA.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir).withColumn("_event", F.col("settlementdate").cast("timestamp"))
+    # A pattern that matches only the table's own path: as a plain path, a stream takes no single file.
+    return reader.parquet(table_path(data_dir, table)[:-1] + "[t]").withColumn(
+        "_event", F.timestamp_micros(epoch_micros(F.col("settlementdate"))))
 
 
 def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append",
@@ -76,8 +80,9 @@ def _upsert_means(table: str):
                         "r.scadavalue")
         per_stamp = readings.groupBy("duid", "_end", F.col("r.settlementdate").alias("t")).agg(
             F.min(pick)["scadavalue"].alias("v"))
-        means = per_stamp.groupBy("duid", "_end").agg(F.avg("v").alias("totalcleared"))
-        out = means.select("duid", F.col("_end").cast("timestamp_ntz").alias("settlementdate"),
+        means = per_stamp.groupBy("duid", "_end").agg(F.avg("v").alias("totalcleared")) \
+            .where("totalcleared IS NOT NULL")
+        out = means.select("duid", from_epoch_micros(F.unix_micros("_end")).alias("settlementdate"),
                            "totalcleared", F.lit(batch_id).cast("long").alias("batch_id"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(table))
@@ -115,5 +120,5 @@ d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY settlementdate, d
         ORDER BY _period, _chunk, source_file, scadavalue NULLS FIRST) AS rn FROM s) WHERE rn = 1)
 SELECT duid, to_timestamp(ceil(epoch(settlementdate) / 1800) * 1800)::TIMESTAMP AS settlementdate,
        avg(scadavalue) AS totalcleared
-FROM d GROUP BY 1, 2
+FROM d GROUP BY 1, 2 HAVING avg(scadavalue) IS NOT NULL
 """
