@@ -66,8 +66,8 @@ def shard_by_size(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     if heavy:
         by_key = F.create_map(*[F.lit(x) for k, size in heavy.items() for x in (k, int(size / share) + 1)])
         parts = F.coalesce(F.try_element_at(by_key, F.col("key")), F.lit(1))
-    placed = records.withColumn("range", range_of(F.col("key"), cuts)).withColumn("parts", parts).withColumn(
-        "part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id", "crc"), F.col("parts"))).otherwise(0).cast("int"))
+    placed = checkpointed(records.withColumn("range", range_of(F.col("key"), cuts)).withColumn("parts", parts).withColumn(
+        "part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id", "crc"), F.col("parts"))).otherwise(0).cast("int")))
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("range", "part").agg(F.sum("size").alias("bytes")).select(
         "range", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
