@@ -109,5 +109,6 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by its likeness to those labelled as of good quality."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    labelled = docs.select("doc_id", "text").join(good.distinct(), "doc_id", "left")
+    # Labels grow with the documents, so the join is planned as a shuffle at every size.
+    labelled = docs.select("doc_id", "text").join(good.distinct().hint("merge"), "doc_id", "left")
     return score_texts(docs, learn_contrast(labelled, "good"))
