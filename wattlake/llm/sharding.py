@@ -27,8 +27,11 @@ def range_of(key: Column, boundaries: list[int]) -> Column:
     size = 1 << len(boundaries).bit_length()
     padded = F.array(*map(F.lit, boundaries))
     steps = F.array(*[F.lit(size >> k) for k in range(1, size.bit_length())])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        (at + step <= len(boundaries)) & (F.get(padded, at + step - 1) <= key), at + step).otherwise(at))
+    # The key travels with the state: the optimizer overlooks columns that only the step function names.
+    start = F.struct(F.lit(0).alias("at"), key.cast("long").alias("key"))
+    return F.aggregate(steps, start, lambda state, step: F.struct(F.when(
+        (state["at"] + step <= len(boundaries)) & (F.get(padded, state["at"] + step - 1) <= state["key"]),
+        state["at"] + step).otherwise(state["at"]).alias("at"), state["key"].alias("key")), lambda state: state["at"])
 
 
 def shard_by_size(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
