@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattlake.llm.language_mix import held_out, identify_languages, learn_languages
-from wattlake.llm.language_scoring import learn_contrast, score_texts
+from wattlake.llm.language_scoring import learn_contrast, score_texts, word_codes
 from wattlake.llm.line_dedup import CuckooFilter, LineIndex, drop_repeated_lines
 from wattlake.llm.packing import PackingPlan, pack_documents
 from wattlake.llm.personal_data import find_personal_data, learn_field, pattern_spans
@@ -197,6 +197,14 @@ def test_languages_and_mixtures_are_recognised(spark):
     assert {r["lang_pred"] for r in identify_languages(docs, learn_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_equal_words_and_no_others_share_a_code():
+    words = [f"{a}{b}" for a in ("w", "é", "漢", "_", "x" * 5000) for b in range(400)]
+    codes = word_codes(" ,\n".join(words) + ". " + " ".join(words).upper())
+    assert len(codes) == 2 * len(words) and len(np.unique(codes)) == len(words)
+    assert (codes[:len(words)] == codes[len(words):]).all()
+    assert not len(word_codes("")) and not len(word_codes(" .-\x00"))
+
+
 def test_texts_like_the_target_score_lower(spark):
     draw = np.random.default_rng(9)
     rows = [(k, " ".join(map(str, draw.choice([f"{'good' if k % 4 == 0 else 'bad'}{w}" for w in range(50)] + ["and", "the"], 60))),

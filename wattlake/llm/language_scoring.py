@@ -20,14 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.llm.common import read_table
-from wattlake.llm.jaccard_join import MULTIPLIER, WORD, word_hashes
+from wattlake.llm.jaccard_join import MULTIPLIER
+
+# Bytes of words: ASCII letters, digits and underscores, and all of any other character.
+IN_WORD = np.array([b > 127 or chr(b).isalnum() or b == ord("_") for b in range(256)])
+FACTORS = np.random.default_rng(11).integers(0, 2 ** 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def word_codes(text: str) -> np.ndarray:
+    """Hash of each lower-cased word: the sum of its bytes, each times a factor for its place."""
+    data = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
+    places = np.flatnonzero(IN_WORD[data])
+    if not len(places):
+        return np.zeros(0, np.uint64)
+    starts = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    within = np.arange(len(places)) - np.repeat(starts, np.diff(starts, append=len(places)))
+    return np.add.reduceat(data[places] * FACTORS[within % len(FACTORS)], starts) * MULTIPLIER
 
 
 def _buckets(text: str, word_bits: int, pair_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of a text's words, with a start mark first, and of its pairs of neighbours."""
-    codes = np.concatenate([np.ones(1, np.uint64), word_hashes(WORD.findall(text.lower()))])
+    codes = np.concatenate([np.ones(1, np.uint64), word_codes(text)])
     pairs = ((codes[:-1] * MULTIPLIER) ^ codes[1:]) * MULTIPLIER
-    return codes >> np.uint64(64 - word_bits), pairs >> np.uint64(64 - pair_bits)
+    return ((codes >> np.uint64(64 - word_bits)).astype(np.int64), (pairs >> np.uint64(64 - pair_bits)).astype(np.int64))
 
 
 class ContrastModel:
@@ -47,8 +62,8 @@ class ContrastModel:
         words, pairs = _buckets(text, self.word_bits, self.pair_bits)
         if not len(pairs):
             return 0, 0.0, 0.0
-        logs = self.before[words[:-1]] - np.log(self.pairs[pairs] + self.chance[words[1:]])
-        target, background = logs.sum(axis=0, dtype=np.float64) / len(pairs)
+        logs = self.before.take(words[:-1], 0) - np.log(self.pairs.take(pairs, 0) + self.chance.take(words[1:], 0))
+        target, background = logs.mean(axis=0, dtype=np.float64)
         return len(pairs), float(target), float(background)
 
 
