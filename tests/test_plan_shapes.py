@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from wattlake.operators.asof import asof_join
 from wattlake.plans import bids, market, plant, settlement, stations, telemetry, temporal
 
 ANALYTICS = {
@@ -28,3 +31,15 @@ def test_analytics_plan_shape(spark, data_root, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in PYTHON_NODES + PAIRING_NODES:
         assert node not in plan, f"{name} plans {node}"
+
+
+def test_effective_dated_join_leaves_the_left_side_in_place(spark, scratch):
+    """5,000 records fit the broadcast threshold, so only they move."""
+    stamp = (F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id"))).alias
+    spark.range(100_000).select(F.col("id") % 500, stamp("t")).toDF("k", "t").write.parquet(f"{scratch}/readings")
+    spark.range(5_000).select(F.col("id") % 500, stamp("rt"), "id").toDF("k", "rt", "v").write.parquet(f"{scratch}/records")
+    joined = asof_join(spark.read.parquet(f"{scratch}/readings"), spark.read.parquet(f"{scratch}/records"), ["k"], "t", "rt")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    left = plan[:plan.index("readings")]
+    assert "BroadcastHashJoin" in left and "SortMergeJoin" not in plan
+    assert "Exchange" not in left.replace("BroadcastExchange", "")

@@ -6,15 +6,20 @@ Spark has no public as-of join, so it is written as a range join:
    time range it covers, from its own time to the next row's time (backward)
    or from the previous row's time to its own (forward).  That is a window
    over the right side only, which is the small or dimension side.
-2. The ranges are equi-joined to the left rows on the key.  When a bucket
-   width is given, each range is also exploded into the fixed time buckets
-   it overlaps and the bucket joins as a second equality key.  A left row
-   then meets only the ranges of its own bucket, so the pairs examined per
-   left row stay bounded even for a dense right side, and a key with many
-   left rows is spread over many join partitions by time.
-3. The join is a plain left join with a range condition.  Adaptive execution
-   broadcasts the range table when its measured size is small, so the left
-   side is never shuffled, and otherwise splits skewed partitions.
+2. The ranges are equi-joined to the left rows on the key, as a plain left
+   join with a range condition.
+
+The caller picks one of two forms by the kind of right side:
+
+- Effective-dated records have few rows per key.  Without a bucket width their
+  ranges come from one window per key, so Spark knows the size of the range
+  table when it plans.  Below its broadcast threshold the left side is joined
+  where it lies; above it both sides are shuffled by key and skewed partitions
+  are split.
+- A dense series, or a join with no key, needs ``bucket_minutes``.  Each range
+  is then exploded into the time buckets it overlaps, and the bucket joins as a
+  second equality key.  A left row meets only the ranges of its own bucket, and
+  a key with many left rows is spread over many join partitions by time.
 
 Ranges of one key do not overlap, so each left row matches at most once and
 is kept exactly once.  Right fields come from that one row even when NULL.
@@ -27,7 +32,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wattlake.functions.time import MICROS_PER_MINUTE, bucket_of
 from wattlake.operators.select import Order, first_per_key
@@ -63,7 +67,13 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Sequence[tu
     r_order = [(order_names.get(c, c), asc) for c, asc in right_order]
     r = first_per_key(r, [*rk.values(), "_rt"], r_order).where(F.col("_rt").isNotNull())
 
-    r = validity_ranges(r, list(rk.values()), direction)
+    if bucket_minutes:
+        r = validity_ranges(r, list(rk.values()), direction)
+    else:
+        per_key = Window.partitionBy(*rk.values()).orderBy("_rt")
+        r = r.select("*", F.col("_rt").alias("_from"), F.lead("_rt").over(per_key).alias("_to")) \
+            if direction == "backward" else \
+            r.select("*", F.lag("_rt").over(per_key).alias("_from"), F.col("_rt").alias("_to"))
 
     lt = F.col(left_time)
     cond = None
@@ -111,27 +121,19 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Sequence[tu
 
 
 RANGE_BLOCK_MINUTES = 24 * 60
-RANGE_BLOCK_POSITIONS = 1 << 20
 
 
 def validity_ranges(r: DataFrame, keys: Sequence[str], direction: str,
                     block_minutes: int = RANGE_BLOCK_MINUTES) -> DataFrame:
     """Give each right row (one per key and ``_rt``) the range ``[_from, _to]`` it covers.
 
-    ``_rt`` is a stamp (blocks of ``block_minutes``) or a number (blocks of
-    ``RANGE_BLOCK_POSITIONS``).
-
     Neighbours are found with a window per (key, time block) rather than per
     key, so a key with a long, dense series (or a join with no key at all) is
     spread over many tasks.  A block's first or last row takes its missing
     neighbour from a per-block summary (one row per key and block), whose own
     window is small.
     """
-    if isinstance(r.schema["_rt"].dataType, (T.TimestampType, T.TimestampNTZType)):
-        block = bucket_of(F.col("_rt"), block_minutes * MICROS_PER_MINUTE)
-    else:   # numeric positions, such as line numbers
-        block = F.floor(F.col("_rt") / F.lit(RANGE_BLOCK_POSITIONS)).cast("long")
-    r = r.withColumn("_blk", block)
+    r = r.withColumn("_blk", bucket_of(F.col("_rt"), block_minutes * MICROS_PER_MINUTE))
     inner = Window.partitionBy(*keys, "_blk").orderBy("_rt")
     across = Window.partitionBy(*keys).orderBy("_blk")
     blocks = r.groupBy(*keys, "_blk").agg(F.min("_rt").alias("_bmin"), F.max("_rt").alias("_bmax"))

@@ -69,15 +69,13 @@ def unit_intervals(spark: SparkSession, data_dir: str, start=WINDOW_START, end=W
     cap = highest_version(detail.select("duid", "effectivedate", "versionno", "maxcapacity",
                                         "source_file"), ["duid", "effectivedate"])
     rows = asof_join(rows, cap.select("duid", "effectivedate", "maxcapacity"), ["duid"],
-                     "settlementdate", "effectivedate", right_cols=["maxcapacity"],
-                     bucket_minutes=24 * 60, bounds=(first, last))
+                     "settlementdate", "effectivedate", right_cols=["maxcapacity"])
 
     summary = _units(read_table(spark, data_dir, "unit_summary"), duids)
     region = first_per_key(summary.select("duid", "start_date", "regionid", "source_file"),
                            ["duid", "start_date"], [("source_file", True)])
     rows = asof_join(rows, region.select("duid", "start_date", "regionid"), ["duid"],
-                     "settlementdate", "start_date", right_cols=["regionid"],
-                     bucket_minutes=24 * 60, bounds=(first, last))
+                     "settlementdate", "start_date", right_cols=["regionid"])
     rows = rows.where(F.col("regionid").isNotNull())
 
     in_window = (F.col("settlementdate") >= ts_lit(s)) & (F.col("settlementdate") <= ts_lit(e))

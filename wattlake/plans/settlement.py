@@ -35,8 +35,7 @@ def settlement_cost(spark: SparkSession, data_dir: str, start="2024-07-29 00:00"
     region = first_per_key(summary.select("duid", "start_date", "regionid", "source_file"),
                            ["duid", "start_date"], [("source_file", True)])
     rows = asof_join(grid, region.select("duid", "start_date", "regionid"), ["duid"],
-                     "settlementdate", "start_date", right_cols=["regionid"],
-                     bucket_minutes=24 * 60, bounds=(s, e))
+                     "settlementdate", "start_date", right_cols=["regionid"])
     in_window = (F.col("settlementdate") >= ts_lit(s)) & (F.col("settlementdate") <= ts_lit(e))
     price = prefer_intervention(read_table(spark, data_dir, "region_price").where(in_window)
                                 .select("settlementdate", "regionid", "intervention", "rrp"))

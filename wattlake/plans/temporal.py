@@ -153,7 +153,7 @@ def scada_with_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
         "duid", "effectivedate", "registeredcapacity", "maxcapacity")
     return asof_join(scada, cap, ["duid"], "settlementdate", "effectivedate",
                      right_cols=["registeredcapacity", "maxcapacity"],
-                     right_time_as="effectivedate", bucket_minutes=24 * 60).select(
+                     right_time_as="effectivedate").select(
         "settlementdate", "duid", "scadavalue", "effectivedate", "registeredcapacity",
         "maxcapacity")
 
@@ -229,7 +229,7 @@ def scada_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
     scada = scada_dedup(spark, data_dir).select("settlementdate", "duid", "scadavalue")
     region = unit_summary_first_archive(spark, data_dir).select("duid", "start_date", "regionid")
     return asof_join(scada, region, ["duid"], "settlementdate", "start_date",
-                     right_cols=["regionid"], bucket_minutes=24 * 60)
+                     right_cols=["regionid"])
 
 
 UNIT_REGION_ASOF_SQL = f"""
