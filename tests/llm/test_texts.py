@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -215,3 +215,26 @@ def test_texts_like_the_target_score_lower(spark):
     assert max(found[k]["score"] for k in unseen if k % 4 == 0) < min(found[k]["score"] for k in unseen if k % 4)
     assert found[900]["n_tokens"] == found[901]["n_tokens"] == 0 and found[900]["score"] is None
     assert score_texts(docs.limit(0), learn_contrast(docs.limit(0), "good")).count() == 0
+
+
+@pytest.mark.parametrize("chunk_chars", [5_000, 8_000_000])
+def test_scores_equal_those_of_exact_counts(spark, chunk_chars):
+    # Invented words, most of them rare: far more distinct pairs than a small table of counts could tell apart.
+    draw = np.random.default_rng(10)
+    texts = [[f"w{w}" for w in (200_000 * draw.random(2000) ** 3).astype(int)] for _ in range(300)]
+    docs = spark.createDataFrame([(k, " ".join(t), k % 3 == 0) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, good boolean")
+    words, pairs = (Counter(), Counter()), (Counter(), Counter())
+    for k, text in enumerate(texts):
+        for side in (0, 1) if k % 3 == 0 else (1,):
+            words[side].update(["", *text])
+            pairs[side].update(zip(["", *text], text))
+    total = [sum(w.values()) for w in words]
+    found = {r["doc_id"]: r for r in score_texts(docs, learn_contrast(docs, "good"), chunk_chars=chunk_chars).collect()}
+    assert len(found) == 300
+    for k in range(0, 300, 7):
+        for side, name in enumerate(["target_loss", "background_loss"]):
+            scale = total[0] / total[side]
+            loss = [np.log(words[side][a] * scale + 4) - np.log(pairs[side][a, b] * scale + 4 * (
+                words[side][b] * scale + 0.5) / (total[0] + 0.5 * len(words[1]))) for a, b in zip(["", *texts[k]], texts[k])]
+            assert found[k][name] == pytest.approx(np.mean(loss), rel=1e-9)

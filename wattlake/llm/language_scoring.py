@@ -1,18 +1,23 @@
 """Cross-entropy difference: how much more a text resembles a target than the corpus at large.
 
-Two bigram models share one hashed vocabulary and one smoothing.  The target
-model counts the chosen documents, the background model all documents; the
-background's counts are scaled to the target's total, so both are smoothed alike.
-A text's score is its loss per token under the target model minus that under the
+Two bigram models share one vocabulary and one smoothing.  The target model
+counts the chosen documents, the background model all documents; the background's
+counts are scaled to the target's total, so both are smoothed alike.  A text's
+score is its loss per token under the target model minus that under the
 background model: the lower, the closer to the target.
 
-Counts of all documents are summed by Spark; their number is bounded by the hash
-tables, whose sizes are parameters.
+Every word and every pair of neighbours has a count of its own, under a 64-bit
+key.  The counts grow with the corpus and stay spread over the cluster, cut into
+ranges of keys.  Rows that move between tasks hold many keys each: a task sums its
+texts' keys first and sends one row per range, so a frequent pair is sent once a
+task.  Texts are scored in chunks.  A chunk asks each range for the counts of its
+distinct keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +26,14 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.common import read_table
 from wattlake.llm.jaccard_join import MULTIPLIER
+from wattlake.session import checkpointed, shuffle_partitions
 
 # Bytes of words: ASCII letters, digits and underscores, and all of any other character.
 IN_WORD = np.array([b > 127 or chr(b).isalnum() or b == ord("_") for b in range(256)])
 FACTORS = np.random.default_rng(11).integers(0, 2 ** 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ONE = np.uint64(1)
+SUMMED_KEYS = 4_000_000     # keys a task gathers before it sums and sends them
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def word_codes(text: str) -> np.ndarray:
@@ -38,86 +47,195 @@ def word_codes(text: str) -> np.ndarray:
     return np.add.reduceat(data[places] * FACTORS[within % len(FACTORS)], starts) * MULTIPLIER
 
 
-def _buckets(text: str, word_bits: int, pair_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of a text's words, with a start mark first, and of its pairs of neighbours."""
+def text_keys(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a text's words, with a start mark first, and of its pairs of neighbours.
+
+    Keys of words are odd, keys of pairs even.
+    """
     codes = np.concatenate([np.ones(1, np.uint64), word_codes(text)])
     pairs = ((codes[:-1] * MULTIPLIER) ^ codes[1:]) * MULTIPLIER
-    return ((codes >> np.uint64(64 - word_bits)).astype(np.int64), (pairs >> np.uint64(64 - pair_bits)).astype(np.int64))
+    return codes | ONE, (pairs ^ (pairs >> np.uint64(32))) & ~ONE
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte by byte of their places, so that small ones take little room."""
+    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data), dtype=np.uint64)
+
+
+def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct keys and the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[starts], *(np.add.reduceat(n[order], starts) for n in counts)
+
 
+def _ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The ranges that sorted keys fall in, and where."""
+    part = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    for start, end in zip(edges, edges[1:]):
+        yield int(part[start]), slice(start, end)
 
+
+@dataclass
 class ContrastModel:
-    """Losses under the target and the background model, from two columns of counts."""
+    """Counts of all words and pairs in the target and in all documents, and their totals."""
+
+    counts: DataFrame           # a row for each range of keys: part, keys, target, everything
+    bits: int                   # leading bits of a key that tell its range
+    vocabulary: int
+    totals: tuple[int, int]     # words in the target and in all documents
+    strength: float = 4.0
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, word_bits: int, pair_bits: int, strength: float = 4.0):
-        self.word_bits, self.pair_bits = word_bits, pair_bits
-        totals = np.maximum(words.sum(axis=0), 1.0)
+    def losses(self):
+        """A function from counts of the words before, the words and the pairs to losses under both models."""
+        totals, vocabulary, strength = np.maximum(self.totals, 1.0), max(self.vocabulary, 1), self.strength
         scale = totals[0] / totals
-        words, pairs = words * scale, pairs * scale
-        chance = (words + 0.5) / (words.sum(axis=0) + 0.5 * len(words))
-        # ln P(word | before) = ln(pairs + strength * chance) - ln(words before + strength)
-        self.chance, self.pairs = (strength * chance).astype(np.float32), pairs.astype(np.float32)
-        self.before = np.log(words + strength).astype(np.float32)
-
-    def losses(self, text: str) -> tuple[int, float, float]:
-        words, pairs = _buckets(text, self.word_bits, self.pair_bits)
-        if not len(pairs):
-            return 0, 0.0, 0.0
-        logs = self.before.take(words[:-1], 0) - np.log(self.pairs.take(pairs, 0) + self.chance.take(words[1:], 0))
-        target, background = logs.mean(axis=0, dtype=np.float64)
-        return len(pairs), float(target), float(background)
-
-
-def learn_contrast(docs: DataFrame, is_target: str, text_col: str = "text", word_bits: int = 17,
-                   pair_bits: int = 19) -> ContrastModel:
+
+        def losses(before: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+            chance = (words * scale + 0.5) / (totals[0] + 0.5 * vocabulary)
+            # ln P(word | before) = ln(pairs + strength * chance) - ln(words before + strength)
+            return np.log(before * scale + strength) - np.log(pairs * scale + strength * chance)
+        return losses
+
+
+COUNTS = "part int, keys binary, target binary, everything binary"
+
+
+def learn_contrast(docs: DataFrame, is_target: str, text_col: str = "text") -> ContrastModel:
     """Count words and pairs of all documents, and of those that meet ``is_target``."""
+    bits = (8 * shuffle_partitions(docs.sparkSession) - 1).bit_length()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = np.zeros((1 << word_bits, 2), np.int64), np.zeros((1 << pair_bits, 2), np.int64)
+        held: list[np.ndarray] = []
+        chosen: list[np.ndarray] = []
+        size = 0
+
+        def send() -> Iterator[pa.RecordBatch]:
+            flags = np.repeat(np.array(chosen, np.uint64), [len(k) for k in held])
+            keys, target, everything = _summed(np.concatenate(held), flags, np.ones(len(flags), np.uint64))
+            rows = [(part, _pack_keys(keys[at]), _pack(target[at]), _pack(everything[at]))
+                    for part, at in _ranges(keys, bits)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 3])],
+                ["part", "keys", "target", "everything"])
+
         for batch in batches:
             for target, text in zip(batch.column("target").to_pylist(), batch.column("text")):
-                own_words, own_pairs = _buckets(text.as_py(), word_bits, pair_bits)
-                for sums, own in ((words, own_words), (pairs, own_pairs)):
-                    for column in (0, 1) if target else (1,):
-                        np.add.at(sums[:, column], own, 1)
-        for first, sums in ((0, words), (1 << word_bits, pairs)):
-            used = np.flatnonzero(sums[:, 1])
-            for at in range(0, len(used), 50_000):
-                some = used[at:at + 50_000]
-                yield pa.RecordBatch.from_arrays([pa.array((some + first).astype(np.int32)), pa.array(sums[some, 0]),
-                                                  pa.array(sums[some, 1])], ["bucket", "target", "everything"])
-
-    rows = docs.select(F.coalesce(F.expr(is_target), F.lit(False)).alias("target"),
-                       F.col(text_col).alias("text")).where("text IS NOT NULL")
-    counted = rows.mapInArrow(count, "bucket int, target long, everything long").groupBy("bucket").agg(
-        F.sum("target").alias("target"), F.sum("everything").alias("everything")).toPandas()
-    sums = np.zeros(((1 << word_bits) + (1 << pair_bits), 2))
-    sums[counted["bucket"]] = counted[["target", "everything"]]
-    return ContrastModel(sums[:1 << word_bits], sums[1 << word_bits:], word_bits, pair_bits)
-
-
-def score_texts(docs: DataFrame, model: ContrastModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                held.append(np.concatenate(text_keys(text.as_py())))
+                chosen.append(target)
+                size += len(held[-1])
+                if size >= SUMMED_KEYS:
+                    yield from send()
+                    held, chosen, size = [], [], 0
+        if held:
+            yield from send()
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([_unpack_keys(k) for k in table.column("keys").to_pylist()])
+        keys, target, everything = _summed(keys, *(
+            np.concatenate([_unpack(n) for n in table.column(c).to_pylist()]) for c in ("target", "everything")))
+        word = (keys & ONE).astype(bool)
+        return pa.table({
+            "part": pa.array([table.column("part")[0].as_py()], pa.int32()), "keys": [_pack_keys(keys)],
+            "target": [_pack(target)], "everything": [_pack(everything)], "words": [int(word.sum())],
+            "target_words": [int(target[word].sum())], "all_words": [int(everything[word].sum())]})
+
+    # Once the counts are written, what was shuffled for them only takes up disk.
+    conf = docs.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        rows = docs.select(F.coalesce(F.expr(is_target), F.lit(False)).alias("target"),
+                           F.col(text_col).alias("text")).where("text IS NOT NULL")
+        counts = checkpointed(rows.mapInArrow(count, COUNTS).groupBy("part").applyInArrow(
+            merge, f"{COUNTS}, words long, target_words long, all_words long"))
+    finally:
+        conf.set(DROP_SHUFFLES, before)
+    words, target, everything = (n or 0 for n in counts.agg(
+        F.sum("words"), F.sum("target_words"), F.sum("all_words")).first())
+    return ContrastModel(counts.select("part", "keys", "target", "everything"), bits, words, (target, everything))
+
+
+def _chunk_keys(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    found = [text_keys(text.as_py() or "") for text in texts]
+    return [f[0] for f in found], [f[1] for f in found]
+
+
+def score_texts(docs: DataFrame, model: ContrastModel, id_col: str = "doc_id", text_col: str = "text",
+                chunk_chars: int = 8_000_000) -> DataFrame:
     """Losses per token of each text and their difference.
 
     Returns one row per input row: the id column, ``n_tokens``, ``target_loss``,
     ``background_loss`` and ``score``.  A text that is null or has no word has 0
     tokens and null losses.  Null and repeated ids are passed on; other columns
-    are ignored.
+    are ignored.  ``chunk_chars``: about how much text is scored at a time.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)      # its size is set by the hash tables
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.losses(text.as_py() or "") for text in batch.column("text")]
-            sizes, target, background = (np.array([f[k] for f in found]) for k in range(3))
-            empty = sizes == 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes.astype(np.int64)),
-                 *(pa.array(x.astype(np.float64), mask=empty) for x in (target, background, target - background))],
-                ["id", "n_tokens", "target_loss", "background_loss", "score"])
+    bits, losses = model.bits, model.losses()
+
+    def ask(table: pa.Table) -> pa.Table:
+        words, pairs = _chunk_keys(table.column("text"))
+        keys = np.unique(np.concatenate(words + pairs))
+        rows = [(part, _pack_keys(keys[at])) for part, at in _ranges(keys, bits)]
+        return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "asked": [r[1] for r in rows],
+                         "chunk": pa.array([table.column("chunk")[0].as_py()] * len(rows), pa.int64())})
+
+    def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
+        keys, *known = (np.zeros(1, np.uint64),) * 3
+        if counts.num_rows:
+            keys = _unpack_keys(counts.column("keys")[0].as_py())
+            known = [_unpack(counts.column(c)[0].as_py()) for c in ("target", "everything")]
+        found: dict[str, list[bytes]] = {"target": [], "everything": []}
+        for data in asked.column("asked").to_pylist():
+            wanted = _unpack_keys(data)
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            for column, n in zip(found.values(), known):
+                column.append(_pack(np.where(keys[at] == wanted, n[at], np.uint64(0))))
+        return pa.table({"chunk": asked.column("chunk"), "part": asked.column("part"),
+                         **{c: pa.array(v, pa.binary()) for c, v in found.items()}})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, pairs = _chunk_keys(texts.column("text"))
+        sizes = np.array([len(p) for p in pairs])
+        keys = np.unique(np.concatenate(words + pairs))
+        answers = answers.sort_by("part")
+        counts = np.stack([np.concatenate([_unpack(n) for n in answers.column(c).to_pylist()])
+                           for c in ("target", "everything")], axis=1).astype(np.float64)
+        sums = np.zeros((len(sizes), 2))
+        for k in np.flatnonzero(sizes):
+            own, both = counts[np.searchsorted(keys, words[k])], counts[np.searchsorted(keys, pairs[k])]
+            sums[k] = losses(own[:-1], own[1:], both).mean(axis=0)
+        target, background = sums.T
+        return pa.table([texts.column("id"), pa.array(sizes.astype(np.int64)),
+                         *(pa.array(x, mask=sizes == 0) for x in (target, background, target - background))],
+                        ["id", "n_tokens", "target_loss", "background_loss", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    chunks = max(1, (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // chunk_chars)
+    # Chunks depend on the rows alone, so that the keys asked for are those of the texts scored.
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
+    asked = dealt.groupBy("chunk").applyInArrow(ask, "part int, asked binary, chunk long")
+    answers = asked.groupBy("part").cogroup(model.counts.groupBy("part")).applyInArrow(
+        answer, "chunk long, part int, target binary, everything binary")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {kind}, n_tokens long, target_loss double, background_loss double, "
-                                  "score double").withColumnRenamed("id", id_col)
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score, f"id {kind}, n_tokens long, target_loss double, background_loss double, score double") \
+        .withColumnRenamed("id", id_col)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
