@@ -23,34 +23,42 @@ from wattlake.session import scratch_dir
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents with new texts (``doc_id``, ``text``) and their lengths."""
-    return docs.drop("text", "n_chars").join(texts, "doc_id").withColumn(
-        "n_chars", F.length("text").cast("long")).select(COLUMNS)
+def _with_text(docs: DataFrame) -> DataFrame:
+    """The documents with the lengths of their new texts."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language and fill in missing language labels."""
-    found = identify_languages(docs, learn_languages(docs.where(~held_out()))).where(
-        F.col("lang_pred") != UNKNOWN).select("doc_id", "lang_pred")
-    return docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    rows = docs.select(F.struct(COLUMNS).alias("row"), "text")
+    found = identify_languages(rows, learn_languages(docs.where(~held_out())), "row").where(F.col("lang_pred") != UNKNOWN)
+    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that three or more documents share, save in the last of them."""
-    return _with_text(docs, drop_repeated_lines(docs).select("doc_id", "text"))
+    """Remove lines that three or more documents share, save in the last of them.
+
+    Rows with the same id count as one document; those without an id stay as they are.
+    """
+    return _with_text(drop_repeated_lines(docs, ["lang", "source"]))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = link_texts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Ids can be missing or repeated, so rows are told apart by all they hold.
+    """
+    rows = docs.select(F.xxhash64(*COLUMNS).alias("row"), *COLUMNS)
+    groups = link_texts(rows, "row").select("row", "component_id").distinct()
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return _with_text(docs, find_personal_data(docs, learn_field(docs)).select(
-        "doc_id", F.col("masked").alias("text")))
+    rows = docs.select(F.struct("doc_id", "lang", "source").alias("row"), "text")
+    return _with_text(find_personal_data(rows, learn_field(docs), "row").select("row.*", F.col("masked").alias("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

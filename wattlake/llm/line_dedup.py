@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import io
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattlake.llm.common import read_table
 from wattlake.session import scratch_dir
@@ -154,8 +155,8 @@ def _rewrite(shortest: int):
                 dropped.append(len(lines) - len(left))
                 kept.append("\n".join(left))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(total, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept)],
-                ["id", "n_lines", "n_dropped", "text"])
+                [batch.column("row"), pa.array(total, pa.int64()), pa.array(dropped, pa.int64()),
+                 pa.array(kept, pa.string())], ["row", "n_lines", "n_dropped", "text"])
     return rewrite
 
 
@@ -226,11 +227,12 @@ class LineIndex:
         held = self.references().join(gone, "id").groupBy("hi", "lo", "id").agg(F.sum("sign").alias("times"))
         self._change(held.where("times > 0").select("hi", "lo", "id", (-F.col("times")).cast("int").alias("sign")))
 
-    def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              keep: Sequence[str] = ()) -> DataFrame:
         """Documents without the lines that ``min_docs`` indexed documents hold, save in the last of these.
 
-        Returns one row per input row: the id column, ``n_lines``, ``n_dropped``
-        and ``text``.  A null or empty text is one empty line.  A document with a
+        Returns one row per input row: the id column, the columns in ``keep``,
+        ``n_lines``, ``n_dropped`` and ``text``.  A null or empty text is one empty line.  A document with a
         null id is neither counted nor changed.  Rows that share an id are one
         document.  Other columns are ignored.
         """
@@ -249,17 +251,19 @@ class LineIndex:
         repeated = self.counts().where(F.col("n_docs") >= self.min_docs)
         drop = maybe.join(repeated, ["hi", "lo"]).where("id <> last").groupBy("id").agg(
             F.collect_set(F.struct("hi", "lo")).alias("drop"))
-        rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        return rows.join(drop, "id", "left").mapInArrow(
-            _rewrite(self.shortest), "id long, n_lines long, n_dropped long, text string") \
-            .withColumnRenamed("id", id_col)
+        number = F.col(id_col).cast("long")
+        rows = docs.select(number.alias("id"), F.col(text_col).alias("text"),
+                           F.struct(number.alias(id_col), *keep).alias("row"))
+        schema = StructType([rows.schema["row"]]).add("n_lines", "long").add("n_dropped", "long").add("text", "string")
+        return rows.join(drop, "id", "left").mapInArrow(_rewrite(self.shortest), schema).select(
+            "row.*", "n_lines", "n_dropped", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, keep: Sequence[str] = (), **options) -> DataFrame:
     """Index a set of documents in a fresh folder and clean them by it."""
     index = LineIndex(docs.sparkSession, scratch_dir(docs.sparkSession, "lines"), **options)
     index.insert(docs)
-    return index.clean(docs)
+    return index.clean(docs, keep=keep)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
