@@ -29,10 +29,14 @@ def _with_text(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language and fill in missing language labels."""
-    rows = docs.select(F.struct(COLUMNS).alias("row"), "text")
-    found = identify_languages(rows, learn_languages(docs.where(~held_out())), "row").where(F.col("lang_pred") != UNKNOWN)
-    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    """Drop documents without a letter and fill in missing language labels.
+
+    If no document teaches a language, missing labels stay null.
+    """
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct(COLUMNS).alias("row"), "text")
+    found = identify_languages(rows, learn_languages(docs.where(~held_out())), "row")
+    return found.select("row.*", F.nullif("lang_pred", F.lit(UNKNOWN)).alias("found")).withColumn(
+        "lang", F.coalesce("lang", "found")).select(COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

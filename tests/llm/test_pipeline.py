@@ -33,3 +33,8 @@ def test_rows_with_missing_or_repeated_ids_stay_whole(spark, stage):
 def test_one_of_each_group_of_copies_is_kept(spark):
     copies = [(k, ROWS[0][1], "en", "a") for k in (None, None, 5, 5, 3, 9)]
     assert _run(spark, corpus_pipeline.remove_near_duplicates, ROWS[1:] + copies) == sorted(ROWS[1:] + [copies[4]], key=str)
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(k, text, None, "a") for k, text in enumerate(["some words", "漢字", "12 !", "", None])]
+    assert _run(spark, corpus_pipeline.identify_language, rows) == rows[:2]
