@@ -1,12 +1,12 @@
 """Phrases whose words keep company, mined with Toivonen's sampling method.
 
-A phrase is frequent only if the phrases within it are.  A sample proposes phrases that
-may be frequent.  One pass over all texts then counts the proposals and their negative
-border: every phrase that is no proposal although the two phrases one word shorter in
-it are.  All single words count as border.  If a phrase of the border proves frequent,
-longer phrases may have been missed, so a further pass counts those that its discovery
-adds, until the border holds.  The sample only decides how many passes it takes; all
-counts are exact.
+A phrase is frequent only if the phrases within it are.  A sample proposes words and
+pairs that may be frequent.  One pass over all texts then counts the proposals and their
+negative border: every phrase that is no proposal although the two phrases one word
+shorter in it are.  All single words count as border.  If a phrase of the border proves
+frequent, longer phrases may have been missed, so a further pass counts those that its
+discovery adds, until the border holds.  The sample only decides how many passes it
+takes; all counts are exact.
 
 Tasks know the proposals as a bit table of fixed size.  Phrases that share a bit with a
 proposal are counted as well, which costs time but changes no result.  A task sums up
@@ -15,13 +15,13 @@ what it has read before its counts are shuffled.
 
 from __future__ import annotations
 
-import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +33,19 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes(10 if b in STOPS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLOCK_BITS = 1 << 15        # bits that Spark's bitmap aggregate puts in one value
 ROWS_SENT = 1 << 16
+FACTOR = 1_000_003          # odd, so that phrases of the same words in another order differ
+MASK = (1 << 32) - 1
+
+
+def _hashed(phrase: str, bits: int) -> str:
+    """SQL for a phrase's place among the bits; ``_chunk_counts`` computes the same."""
+    return (f"aggregate(split({phrase}, ' '), 0L, (h, word) -> "
+            f"(h * {FACTOR} + crc32(CAST(word AS BINARY))) % {1 << bits})")
 
 
 def _bit_table(phrases: DataFrame, bits: int) -> np.ndarray:
-    """One bit for the checksum of each phrase; the driver gets ``2 ** bits`` bits at most."""
-    places = phrases.select(F.expr(f"crc32(CAST(phrase AS BINARY)) % {1 << bits}").alias("bit")).distinct()
+    """One bit for the hash of each phrase; the driver gets ``2 ** bits`` bits at most."""
+    places = phrases.select(F.expr(_hashed("phrase", bits)).alias("bit")).distinct()
     blocks = places.repartition(F.expr(f"bit div {BLOCK_BITS}")).groupBy(
         F.expr(f"bit div {BLOCK_BITS}").alias("block")).agg(F.expr(f"bitmap_construct_agg(bit % {BLOCK_BITS})").alias("bits"))
     table = np.zeros(1 << (bits - 3), np.uint8)
@@ -47,47 +55,60 @@ def _bit_table(phrases: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-def _holds(table: np.ndarray, phrases: list[bytes]) -> np.ndarray:
-    bits = np.fromiter(map(crc32, phrases), np.int64, len(phrases)) & (8 * len(table) - 1)
-    return (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+def _holds(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (table[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words, and for each word of the texts its number and that of the piece it stands in."""
+    text = b"\n".join([*texts, b""]).translate(PLAIN)
+    data = np.frombuffer(text, np.uint8)
+    ends = np.flatnonzero((data == 32) | (data == 10))
+    piece = np.cumsum(data[ends] == 10) - (data[ends] == 10)
+    # Each word goes up to and with the space or line end behind it, so that words lie end to end as in an Arrow array.
+    offsets = np.concatenate([[0], ends + 1]).astype(np.int32)
+    spaced = pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(text.replace(b"\n", b" ")))
+    full = np.diff(offsets) > 1
+    found = spaced.filter(pa.array(full)).dictionary_encode()
+    return pc.ascii_rtrim(found.dictionary, " "), found.indices.to_numpy().astype(np.int64), piece[full]
 
 
 def _chunk_counts(texts: list[bytes], longest: int, known: np.ndarray | None,
-                  counted: np.ndarray | None) -> Iterator[tuple[list[bytes], np.ndarray]]:
+                  counted: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Phrases and their counts in some texts, length by length; an empty phrase counts all words.
 
     A phrase is counted if ``known`` (None: everything) holds the two phrases one
     word shorter in it and ``counted``, what was known to the pass before, doesn't.
     """
-    number: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)
-    number[b"\n"]
-    text = b"\n".join(texts).translate(PLAIN).replace(b"\n", b" \n ")
-    tokens = list(filter(None, text.split(b" ")))
-    # At each place, the phrase of the current length that starts there (-1: none of interest).
-    here = np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens)) - 1
-    del text, tokens
-    words = list(number)[1:]
-    phrases, last = words, np.arange(len(words))
+    words, here, piece = _words(texts)
     if counted is None:
-        yield [b"", *words], np.concatenate([[np.count_nonzero(here >= 0)], np.bincount(here[here >= 0], minlength=len(words))])
+        yield pa.array([""]), np.array([len(here)])
+        yield words, np.bincount(here, minlength=len(words))
+    sums = np.fromiter((crc32(w.as_buffer()) for w in words), np.int64, len(words))
+    phrases, last, places = words, np.arange(len(words)), sums
+    # Where two neighbouring phrases of the current length start, of which the next ones are made.
+    at = np.flatnonzero(piece[:-1] == piece[1:])
     for _ in range(1, longest):
-        at = np.flatnonzero((here[:-1] >= 0) & (here[1:] >= 0))
         if known is not None and len(at):
-            wanted = _holds(known, phrases)
+            bits = 8 * len(known) - 1
+            wanted = _holds(known, places & bits)
             at = at[wanted[here[at]] & wanted[here[at + 1]]]
         if not len(at):
             return
-        pairs, inverse, n = np.unique(here[at] * len(phrases) + here[at + 1], return_inverse=True, return_counts=True)
-        first, rest = np.divmod(pairs, len(phrases))
-        new = slice(None)
+        pairs = pa.array(here[at] * len(phrases) + here[at + 1]).dictionary_encode()
+        first, rest = np.divmod(pairs.dictionary.to_numpy(), len(phrases))
+        numbers = pairs.indices.to_numpy()
+        n, new = np.bincount(numbers), slice(None)
         if counted is not None:
-            before = _holds(counted, phrases)
+            before = _holds(counted, places & bits)
             new = np.flatnonzero(~(before[first] & before[rest]))
         last = last[rest]
-        phrases = [b"%b %b" % (phrases[a], words[b]) for a, b in zip(first.tolist(), last.tolist())]
+        phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), words.take(pa.array(last)), " ")
+        places = (places[first] * FACTOR + sums[last]) & MASK
+        yield phrases if counted is None else phrases.take(pa.array(new)), n[new]
         here = np.full(len(here), -1)
-        here[at] = inverse
-        yield phrases if counted is None else [phrases[k] for k in new], n[new]
+        here[at] = numbers
+        at = at[:-1][np.diff(at) == 1]
 
 
 def _counts(texts: DataFrame, longest: int, known: np.ndarray | None = None, counted: np.ndarray | None = None,
@@ -100,11 +121,9 @@ def _counts(texts: DataFrame, longest: int, known: np.ndarray | None = None, cou
         def send() -> Iterator[pa.RecordBatch]:
             for group, chunk in held.items():
                 for phrases, n in _chunk_counts(chunk, longest, known, counted):
-                    for k in range(0, len(phrases), ROWS_SENT):
-                        part = phrases[k:k + ROWS_SENT]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(pa.scalar(group, pa.string()), len(part)), pa.array(part, pa.string()),
-                             pa.array(n[k:k + ROWS_SENT], pa.int64())], ["grp", "phrase", "n"])
+                    groups = pa.repeat(pa.scalar(group, pa.string()), len(n))
+                    rows = pa.RecordBatch.from_arrays([groups, phrases, pa.array(n, pa.int64())], ["grp", "phrase", "n"])
+                    yield from (rows.slice(k, ROWS_SENT) for k in range(0, len(n), ROWS_SENT))
 
         for batch in batches:
             for group, text in zip(batch.column("grp").to_pylist(), batch.column("text").cast(pa.binary())):
@@ -127,7 +146,8 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, sample: flo
     expected = min_count * sample
     least = max(2, int(expected - 2 * expected ** 0.5))     # lowered, so that few frequent phrases are overlooked
     extensible = F.size(F.split("phrase", " ")) < longest
-    proposed = _counts(texts.sample(sample, seed=1), longest).where(F.col("n") >= least).where(extensible)
+    # Longer phrases are border at first: most are found in the pass that counts pairs, or in the next.
+    proposed = _counts(texts.sample(sample, seed=1), min(longest, 2)).where(F.col("n") >= least).where(extensible)
     known, counted, found = _bit_table(proposed, filter_bits), None, None
     while True:
         new = checkpointed(_counts(texts, longest, known, counted).where((F.col("n") >= min_count) | (F.col("phrase") == "")))
