@@ -112,7 +112,7 @@ def _chunk_counts(texts: list[bytes], longest: int, known: np.ndarray | None,
 
 
 def _counts(texts: DataFrame, longest: int, known: np.ndarray | None = None, counted: np.ndarray | None = None,
-            chunk_bytes: int = 16_000_000) -> DataFrame:
+            chunk_bytes: int = 6_000_000) -> DataFrame:
     """``grp``, ``phrase`` and ``n`` over all texts; see ``_chunk_counts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: defaultdict[str, list[bytes]] = defaultdict(list)
