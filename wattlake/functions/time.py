@@ -138,6 +138,11 @@ def market_day(c: Column) -> Column:
     return F.to_date(c - F.make_dt_interval(hours=F.lit(4)))
 
 
+def market_day_of_end(c: Column) -> Column:
+    """The market day an interval lies in, by its end: the stamp at 04:00 closes the day before."""
+    return F.to_date(c - F.make_dt_interval(hours=F.lit(4), secs=F.lit(0.000001)))
+
+
 def market_day_start(day: Column) -> Column:
     """NTZ midnight of a market-day date."""
     return day.cast("date").cast("timestamp_ntz")

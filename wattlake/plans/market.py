@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.time import market_day
+from wattlake.functions.time import market_day_of_end
 from wattlake.operators.select import prefer_intervention
 from wattlake.plans.reads import clean_registry
 from wattlake.plans.temporal import SQL_ARCHIVE_FIELDS, scada_with_region
@@ -27,7 +27,7 @@ def price_extremes_daily(spark: SparkSession, data_dir: str, high: float = HIGH_
     price = prefer_intervention(read_table(spark, data_dir, "region_price").select(
         "settlementdate", "regionid", "intervention", "rrp"))
     rrp = F.col("rrp")
-    return price.groupBy("regionid", market_day(F.col("settlementdate")).alias("market_day")).agg(
+    return price.groupBy("regionid", market_day_of_end(F.col("settlementdate")).alias("market_day")).agg(
         F.count(F.lit(1)).alias("intervals"),
         F.count(F.when(rrp >= F.lit(high), 1)).alias("high_intervals"),
         F.count(F.when(rrp < 0, 1)).alias("negative_intervals"),
@@ -38,11 +38,11 @@ PRICE_EXTREMES_DAILY_SQL = """
 WITH p AS (SELECT * FROM (SELECT settlementdate, regionid, rrp, row_number() OVER (
     PARTITION BY settlementdate, regionid ORDER BY intervention DESC, rrp NULLS FIRST) AS rn
     FROM region_price) WHERE rn = 1)
-SELECT regionid, CAST(settlementdate - INTERVAL 4 HOUR AS DATE) AS market_day,
+SELECT regionid, CAST(settlementdate - INTERVAL 4 HOUR - INTERVAL 1 MICROSECOND AS DATE) AS market_day,
        count(*) AS intervals, count(*) FILTER (WHERE rrp >= 300) AS high_intervals,
        count(*) FILTER (WHERE rrp < 0) AS negative_intervals,
        max(rrp) AS max_rrp, min(rrp) AS min_rrp, avg(rrp) AS mean_rrp
-FROM p GROUP BY regionid, CAST(settlementdate - INTERVAL 4 HOUR AS DATE)
+FROM p GROUP BY regionid, CAST(settlementdate - INTERVAL 4 HOUR - INTERVAL 1 MICROSECOND AS DATE)
 """
 
 
@@ -59,7 +59,7 @@ def regional_fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         registry.select("duid", F.lit(None).cast("string").alias("fuel_source_primary"))
     labelled = rows.join(fuel, "duid", "left")
     return labelled.groupBy("regionid", "fuel_source_primary",
-                            market_day(F.col("settlementdate")).alias("market_day")).agg(
+                            market_day_of_end(F.col("settlementdate")).alias("market_day")).agg(
         F.count_distinct("duid").alias("units"),
         (F.coalesce(F.sum("scadavalue"), F.lit(0.0)) / F.lit(12.0)).alias("energy_mwh"))
 
@@ -87,9 +87,9 @@ m AS (SELECT regexp_replace(duid, '^\\s+|\\s+$', '', 'g') AS duid,
 g AS (SELECT duid, fuel_source_primary FROM (SELECT *, row_number() OVER (PARTITION BY duid
         ORDER BY station_name, {", ".join(_REGISTRY_COLUMNS)}) AS rn FROM m) WHERE rn = 1)
 SELECT r.regionid, g.fuel_source_primary,
-       CAST(r.settlementdate - INTERVAL 4 HOUR AS DATE) AS market_day,
+       CAST(r.settlementdate - INTERVAL 4 HOUR - INTERVAL 1 MICROSECOND AS DATE) AS market_day,
        count(DISTINCT r.duid) AS units, coalesce(sum(r.scadavalue), 0) / 12.0 AS energy_mwh
 FROM r LEFT JOIN g ON r.duid = g.duid
 WHERE r.regionid IS NOT NULL
-GROUP BY r.regionid, g.fuel_source_primary, CAST(r.settlementdate - INTERVAL 4 HOUR AS DATE)
+GROUP BY r.regionid, g.fuel_source_primary, CAST(r.settlementdate - INTERVAL 4 HOUR - INTERVAL 1 MICROSECOND AS DATE)
 """

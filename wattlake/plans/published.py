@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.time import as_datetime, ts_lit, window_end
+from wattlake.functions.time import as_datetime, market_day_of_end, ts_lit, window_end
 from wattlake.operators.joins import join_equi
 from wattlake.operators.select import first_per_key
 from wattlake.sources.archives import with_archive_order
@@ -113,9 +113,7 @@ def curtailed_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     capped = first_per_key(load, ["duid", "settlementdate"], [("intervention", False)]).where("semidispatchcap = 1")
     known = F.col("availability").isNotNull() & F.col("totalcleared").isNotNull()
     lost = F.greatest(F.col("availability") - F.col("totalcleared"), F.lit(0.0))
-    # The stamp at 04:00 ends the last interval of the day before.
-    day = F.to_date(F.col("settlementdate") - F.expr("INTERVAL '4:00:01' HOUR TO SECOND"))
-    return capped.groupBy("duid", day.alias("market_day")).agg(
+    return capped.groupBy("duid", market_day_of_end(F.col("settlementdate")).alias("market_day")).agg(
         F.count("*").alias("capped_intervals"), F.sum(F.when(known, F.col("availability") / 12)).alias("available_mwh"),
         F.sum(F.when(known, lost / 12)).alias("curtailed_mwh"))
 
@@ -124,7 +122,7 @@ CURTAILED_ENERGY_SQL = """
 WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY duid, settlementdate
     ORDER BY intervention DESC, semidispatchcap NULLS FIRST, availability NULLS FIRST,
              totalcleared NULLS FIRST) AS rn FROM dispatch_load) WHERE rn = 1 AND semidispatchcap = 1)
-SELECT duid, CAST(settlementdate - INTERVAL 4 HOUR - INTERVAL 1 SECOND AS DATE) AS market_day,
+SELECT duid, CAST(settlementdate - INTERVAL 4 HOUR - INTERVAL 1 MICROSECOND AS DATE) AS market_day,
        count(*) AS capped_intervals,
        sum(availability / 12) FILTER (totalcleared IS NOT NULL) AS available_mwh,
        sum(greatest(availability - totalcleared, 0) / 12)
