@@ -64,15 +64,19 @@ def test_unit_summary_validity_overlaps_window(spark, data_dir):
 
 
 def test_stream_dedup_equals_batch_dedup(spark, data_dir, scratch):
-    out = f"{scratch}/stream-dedup-{uuid.uuid4().hex[:8]}"
-    streamed = stream_scada_dedup(spark, data_dir, out_dir=out)
-    batch = temporal.scada_dedup(spark, data_dir).select("settlementdate", "duid")
-    keys = [tuple(r) for r in streamed.select("settlementdate", "duid").collect()]
-    assert len(keys) == len(set(keys))
-    assert set(keys) == {tuple(r) for r in batch.collect()}
-    # A second run over the same checkpoint finds nothing new.
-    again = stream_scada_dedup(spark, data_dir, out_dir=out)
-    assert again.count() == len(keys)
+    """Files of a day each arrive in two lots; the stream is stopped in between."""
+    base = f"{scratch}/stream-dedup-{uuid.uuid4().hex[:8]}"
+    table = f"{base}/in/unit_scada.parquet"
+    rows = spark.read.parquet(f"{data_dir}/unit_scada.parquet").orderBy(F.hash("source_file", "duid"))
+    days = sorted(r[0] for r in rows.select(F.to_date("settlementdate")).distinct().collect())
+    for lot in (days[:3], days[3:]):
+        for day in lot:     # the last published copies come first
+            rows.where(F.to_date("settlementdate") == day).orderBy(F.desc("source_file")).coalesce(1).write.mode(
+                "append").parquet(table)
+        streamed = stream_scada_dedup(spark, f"{base}/in", out_dir=f"{base}/out", max_files_per_trigger=1)
+        batch = temporal.scada_dedup(spark, f"{base}/in").select(*streamed.columns)
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert stream_scada_dedup(spark, f"{base}/in", out_dir=f"{base}/out").count() == batch.count()
 
 
 def test_stream_half_hour_equals_batch_resample(spark, data_dir, scratch):

@@ -1,32 +1,38 @@
 """Feather (Arrow IPC file) results: read with ``binaryFile`` + ``mapInArrow``, write with a
-Python data source whose tasks each write one file.
+Python data source.
 
 Reading decodes each file on an executor and re-emits its record batches,
 aligned to a declared schema (a column a file lacks becomes NULL), so the
 result never depends on which files a folder happens to hold.
 
-Writing runs on executors: every task streams its Arrow batches into a
-hidden temporary file and renames it into place when the task finishes, so
-readers never see a partial file.  The final name depends only on the job
-and the partition, so a task re-run after a lost executor replaces its file
-rather than adding a second copy.  If the job fails, the driver deletes the
-files that the job's finished tasks wrote; nothing else in the folder is
-touched.  Files are written through ``pyarrow.fs``, which reaches local,
-HDFS and object-store paths.
+Writing runs on executors: tasks stream their Arrow batches into a hidden folder of
+the job, one file per task or one per value of a column.  Only when all tasks are done
+are the files moved into place, so a failed job leaves nothing to see, and neither
+does a task that was run twice.  Files are written through ``pyarrow.fs``, which
+reaches local, HDFS and object-store paths.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from wattlake.session import scratch_dir
+from wattlake.sources.files import list_files
+from wattlake.sources.tables import CATALOGUE, read_table
+
 FORMAT = "wattlake_feather"
+NO_NAME = "unnamed"     # the file of rows without an archive name
 
 
 def _aligned(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
@@ -60,54 +66,80 @@ def read_feather(spark: SparkSession, path: str | Sequence[str], schema: T.Struc
 
 
 @dataclass
-class WrittenFile(WriterCommitMessage):
-    path: str
-    rows: int
+class WrittenFiles(WriterCommitMessage):
+    files: list[tuple[str, str]]    # where a file lies, and the name it gets
 
 
 class _FeatherWriter(DataSourceArrowWriter):
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, file_col: str | None):
         self.folder = folder.rstrip("/")
-        # Made once on the driver, so every attempt of a task targets the same final
-        # name: a retried or speculative attempt replaces its partition's file.
+        self.file_col = file_col
         self.job = uuid.uuid4().hex
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
+    def _hidden(self) -> tuple:
+        """The file system, the folder and the job's own folder in it."""
         from pyarrow import fs
+
+        system, root = fs.FileSystem.from_uri(self.folder)
+        return system, root, f"{root}/.{self.job}"
+
+    def _runs(self, batch: pa.RecordBatch, part: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+        """A batch's rows by the name of the file they go to; rows of one file are neighbours."""
+        if self.file_col is None:
+            yield part, batch
+            return
+        ends = pc.run_end_encode(batch.column(self.file_col).fill_null(NO_NAME))
+        start = 0
+        for end, name in zip(ends.run_ends.to_pylist(), ends.values.to_pylist()):
+            yield quote(name, safe=""), batch.slice(start, end - start)
+            start = end
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         from pyspark import TaskContext
 
-        filesystem, root = fs.FileSystem.from_uri(self.folder)
-        filesystem.create_dir(root, recursive=True)
+        system, _, hidden = self._hidden()
         context = TaskContext.get()
-        part = context.partitionId() if context else 0
-        name = f"part-{part:05d}-{self.job}.feather"
-        temp, final = f"{root}/.{name}.{uuid.uuid4().hex}.tmp", f"{root}/{name}"
-        rows, writer = 0, None
-        with filesystem.open_output_stream(temp) as sink:
+        part = f"part-{context.partitionId() if context else 0:05d}-{self.job}"
+        folder = f"{hidden}/{uuid.uuid4().hex}"     # another attempt of the task writes elsewhere
+        files: list[tuple[str, str]] = []
+        with ExitStack() as last:
             for batch in iterator:
-                if writer is None:
-                    writer = pa.ipc.new_file(sink, batch.schema)
-                writer.write_batch(batch)
-                rows += batch.num_rows
-            if writer is not None:
-                writer.close()
-        if writer is None:
-            filesystem.delete_file(temp)
-            return WrittenFile("", 0)
-        filesystem.move(temp, final)
-        return WrittenFile(f"{self.folder}/{name}", rows)
-
-    def abort(self, messages: list[WrittenFile]) -> None:
+                for name, rows in self._runs(batch, part):
+                    if not files or files[-1][1] != name:
+                        last.close()
+                        if not files:
+                            system.create_dir(folder, recursive=True)
+                        files.append((f"{folder}/{len(files)}", name))
+                        sink = last.enter_context(system.open_output_stream(files[-1][0]))
+                        writer = last.enter_context(pa.ipc.new_file(sink, batch.schema))
+                    writer.write_batch(rows)
+        return WrittenFiles(files)
+
+    def commit(self, messages: list[WrittenFiles | None]) -> None:
+        system, root, hidden = self._hidden()
+        for path, name in (file for m in messages if m for file in m.files):
+            system.move(path, f"{root}/{name}.feather")
+        self._clean(system, hidden)
+
+    def abort(self, messages: list[WrittenFiles | None]) -> None:
+        system, _, hidden = self._hidden()
+        self._clean(system, hidden)
+
+    @staticmethod
+    def _clean(system, hidden: str) -> None:
+        """Remove the folder that this job made for its unfinished files."""
         from pyarrow import fs
 
-        for m in messages:
-            if m is not None and m.path:
-                filesystem, target = fs.FileSystem.from_uri(m.path)
-                filesystem.delete_file(target)
+        if system.get_file_info(hidden).type == fs.FileType.Directory:
+            system.delete_dir(hidden)
 
 
 class FeatherDataSource(DataSource):
-    """``df.write.format("wattlake_feather").mode("append").save(folder)``."""
+    """``df.write.format("wattlake_feather").mode("append").save(folder)``.
+
+    With the option ``file_column`` each of its values gets a file, named after it;
+    equal values must be neighbours in one partition.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -115,11 +147,51 @@ class FeatherDataSource(DataSource):
 
     def writer(self, schema: T.StructType, overwrite: bool) -> _FeatherWriter:
         if overwrite:
-            raise ValueError("Feather results are written with mode('append') into a new folder")
-        return _FeatherWriter(self.options["path"])
+            raise ValueError("Feather results are written with mode('append')")
+        return _FeatherWriter(self.options["path"], self.options.get("file_column"))
 
 
 def write_feather(df: DataFrame, folder: str) -> None:
     """Write ``df`` as Feather files, one per task, into ``folder``."""
     df.sparkSession.dataSource.register(FeatherDataSource)
     df.write.format(FORMAT).mode("append").save(folder)
+
+
+def cache_archives(df: DataFrame, folder: str, archive_col: str = "source_file", rebuild: bool = False) -> None:
+    """Write one Feather file per archive, each with all of the archive's rows.
+
+    Archives that have a file already are skipped unless ``rebuild`` is set, which
+    replaces them.  A file is written by one task, batch by batch.
+    """
+    spark = df.sparkSession
+    if not rebuild:
+        names = [unquote(path.rsplit("/", 1)[1].removesuffix(".feather")) for path in list_files(spark, folder, "*.feather")]
+        done = spark.createDataFrame([(n,) for n in names], "name string")
+        df = df.join(done, F.coalesce(archive_col, F.lit(NO_NAME)) == done["name"], "left_anti")
+    spark.dataSource.register(FeatherDataSource)
+    df.repartition(archive_col).sortWithinPartitions(archive_col).write.format(FORMAT).mode("append").option(
+        "file_column", archive_col).save(folder)
+
+
+CACHED_TABLES = ["unit_scada", "dispatch_load"]
+
+
+def feather_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert the archives of two tables to Feather; what each file holds, read back from it."""
+    base, found = out_dir or scratch_dir(spark, "feather"), None
+    for table in CACHED_TABLES:
+        rows = read_table(spark, data_dir, table)
+        cache_archives(rows, f"{base}/{table}")
+        filled = sum(F.isnotnull(c).cast("long") for c in rows.columns)
+        one = read_feather(spark, f"{base}/{table}", rows.schema).groupBy("source_file").agg(
+            F.count("*").alias("rows"), F.min("settlementdate").alias("first_time"),
+            F.max("settlementdate").alias("last_time"), F.sum(filled).alias("filled")).select(
+            F.lit(table).alias("table_name"), "source_file", "rows", "first_time", "last_time", "filled")
+        found = one if found is None else found.unionByName(one)
+    return found
+
+
+FEATHER_CACHE_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, source_file, count(*) AS rows, min(settlementdate) AS first_time,
+       max(settlementdate) AS last_time, {" + ".join(f"count({c})" for c in CATALOGUE[table].schema.names)} AS filled
+FROM {table} GROUP BY source_file""" for table in CACHED_TABLES)

@@ -9,11 +9,14 @@ from its microseconds, so the session's time zone plays no part.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.time import epoch_micros, from_epoch_micros
 from wattlake.operators.select import first_per_key
+from wattlake.plans.temporal import DEDUP_PRIMARY_KEY_SQL
 from wattlake.session import scratch_dir
 from wattlake.sources.archives import with_archive_order
 from wattlake.sources.tables import UNIT_SCADA, table_path
@@ -42,21 +45,51 @@ def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append
     query.awaitTermination()
 
 
-def dedup_stream(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Drop republished readings of the same unit and interval within the watermark."""
-    return stream.withWatermark("_event", watermark) \
-        .dropDuplicatesWithinWatermark(["settlementdate", "duid"]) \
-        .select("settlementdate", "duid", "scadavalue")
+def _update_table(table: str, rows_of: Callable[[DataFrame], DataFrame]):
+    """Append what each micro-batch changed to a table, under its batch id.
+
+    A batch that is run again after a failure replaces its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (rows_of(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
+    return write
 
 
-def stream_scada_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       watermark: str = "1 day") -> DataFrame:
-    """Deduplicated unit output written by a checkpointed stream; returns the output table."""
+def latest_updates(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """One row per key of a table of updates: that of the last batch."""
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
+    return first_per_key(rows, keys, [("batch_id", False)]).drop("batch_id")
+
+
+def best_readings(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
+    """The reading that counts for each unit and interval, as batch dedup picks it.
+
+    State holds one reading per key, the best so far, until the watermark has
+    passed its stamp, so the order in which copies arrive makes no difference.
+    """
+    ordered = with_archive_order(stream).withWatermark("_event", watermark)
+    return ordered.groupBy("settlementdate", "duid", "_event").agg(F.min(F.struct(
+        "_archive_period", "_archive_chunk", "source_file", "scadavalue")).alias("best"))
+
+
+def stream_scada_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None, watermark: str = "1 day",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unit output without republished rows, from a checkpointed stream.
+
+    Each micro-batch appends the keys whose reading it set or bettered.  Started again
+    with the same ``out_dir``, the stream goes on with files that are new.
+    """
     base = out_dir or scratch_dir(spark, "scada-dedup")
-    run_available(dedup_stream(scada_stream(spark, data_dir), watermark),
-                  f"{base}/table", f"{base}/checkpoint")
-    return spark.read.schema("settlementdate timestamp_ntz, duid string, scadavalue double") \
-        .parquet(f"{base}/table")
+    columns = ["settlementdate", "duid", "best.scadavalue"]
+    run_available(best_readings(scada_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger), watermark),
+                  None, f"{base}/checkpoint", mode="update",
+                  batch_fn=_update_table(f"{base}/table", lambda batch: batch.select(columns)))
+    return latest_updates(spark, f"{base}/table", "settlementdate timestamp_ntz, duid string, scadavalue double",
+                          ["settlementdate", "duid"])
+
+
+STREAM_SCADA_DEDUP_SQL = f"SELECT settlementdate, duid, scadavalue FROM ({DEDUP_PRIMARY_KEY_SQL})"
 
 
 def half_hour_windows(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
@@ -71,22 +104,14 @@ def half_hour_windows(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
     return shifted.groupBy("duid", "_w").agg(F.collect_set(reading).alias("_readings"))
 
 
-def _upsert_means(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        readings = batch.select("duid", F.col("_w.end").alias("_end"),
-                                F.explode("_readings").alias("r"))
-        # Earliest archive first, then the smallest value with NULL first: the batch pick.
-        pick = F.struct("r._archive_period", "r._archive_chunk", "r.source_file",
-                        "r.scadavalue")
-        per_stamp = readings.groupBy("duid", "_end", F.col("r.settlementdate").alias("t")).agg(
-            F.min(pick)["scadavalue"].alias("v"))
-        means = per_stamp.groupBy("duid", "_end").agg(F.avg("v").alias("totalcleared")) \
-            .where("totalcleared IS NOT NULL")
-        out = means.select("duid", from_epoch_micros(F.unix_micros("_end")).alias("settlementdate"),
-                           "totalcleared", F.lit(batch_id).cast("long").alias("batch_id"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(table))
-    return write
+def _means(batch: DataFrame) -> DataFrame:
+    readings = batch.select("duid", F.col("_w.end").alias("_end"), F.explode("_readings").alias("r"))
+    # Earliest archive first, then the smallest value with NULL first: the batch pick.
+    pick = F.struct("r._archive_period", "r._archive_chunk", "r.source_file", "r.scadavalue")
+    per_stamp = readings.groupBy("duid", "_end", F.col("r.settlementdate").alias("t")).agg(
+        F.min(pick)["scadavalue"].alias("v"))
+    means = per_stamp.groupBy("duid", "_end").agg(F.avg("v").alias("totalcleared")).where("totalcleared IS NOT NULL")
+    return means.select("duid", from_epoch_micros(F.unix_micros("_end")).alias("settlementdate"), "totalcleared")
 
 
 def stream_half_hour_output(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -99,11 +124,9 @@ def stream_half_hour_output(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     base = out_dir or scratch_dir(spark, "half-hour")
     run_available(half_hour_windows(scada_stream(spark, data_dir), watermark), None,
-                  f"{base}/checkpoint", mode="update", batch_fn=_upsert_means(f"{base}/table"))
-    rows = spark.read.schema("duid string, settlementdate timestamp_ntz, totalcleared double, "
-                             "batch_id bigint").parquet(f"{base}/table")
-    latest = first_per_key(rows, ["duid", "settlementdate"], [("batch_id", False)])
-    return latest.select("duid", "settlementdate", "totalcleared")
+                  f"{base}/checkpoint", mode="update", batch_fn=_update_table(f"{base}/table", _means))
+    return latest_updates(spark, f"{base}/table", "duid string, settlementdate timestamp_ntz, totalcleared double",
+                          ["duid", "settlementdate"])
 
 
 # The streamed result equals the batch half-hour means without gap filling: one row
