@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.common import read_table
 from wattlake.llm.jaccard_join import MULTIPLIER
-from wattlake.session import checkpointed, shuffle_partitions
+from wattlake.session import checkpointed
 
 # Bytes of words: ASCII letters, digits and underscores, and all of any other character.
 IN_WORD = np.array([b > 127 or chr(b).isalnum() or b == ord("_") for b in range(256)])
 FACTORS = np.random.default_rng(11).integers(0, 2 ** 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ONE = np.uint64(1)
 SUMMED_KEYS = 4_000_000     # keys a task gathers before it sums and sends them
+RANGE_BYTES = 1 << 21       # text whose keys share a range
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -118,8 +119,13 @@ COUNTS = "part int, keys binary, target binary, everything binary"
 
 
 def learn_contrast(docs: DataFrame, is_target: str, text_col: str = "text") -> ContrastModel:
-    """Count words and pairs of all documents, and of those that meet ``is_target``."""
-    bits = (8 * shuffle_partitions(docs.sparkSession) - 1).bit_length()
+    """Count words and pairs of all documents, and of those that meet ``is_target``.
+
+    Ranges grow in number with the text, so that a range holds about as many keys at
+    every size; they don't depend on how the work is dealt out.
+    """
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    bits = max(1, (size // RANGE_BYTES).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
