@@ -118,14 +118,18 @@ class ContrastModel:
 COUNTS = "part int, keys binary, target binary, everything binary"
 
 
-def learn_contrast(docs: DataFrame, is_target: str, text_col: str = "text") -> ContrastModel:
+def text_bytes(docs: DataFrame, text_col: str = "text") -> int:
+    return docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+
+
+def learn_contrast(docs: DataFrame, is_target: str, text_col: str = "text", size: int | None = None) -> ContrastModel:
     """Count words and pairs of all documents, and of those that meet ``is_target``.
 
     Ranges grow in number with the text, so that a range holds about as many keys at
-    every size; they don't depend on how the work is dealt out.
+    every size; they don't depend on how the work is dealt out.  ``size``: bytes of
+    text, counted if not given.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    bits = max(1, (size // RANGE_BYTES).bit_length())
+    bits = max(1, ((text_bytes(docs, text_col) if size is None else size) // RANGE_BYTES).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -250,4 +254,4 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
     # Labels grow with the documents, so the join is planned as a shuffle at every size.
     labelled = docs.select("doc_id", "text").join(good.distinct().hint("merge"), "doc_id", "left")
-    return score_texts(docs, learn_contrast(labelled, "good"))
+    return score_texts(docs, learn_contrast(labelled, "good", size=text_bytes(docs)))
