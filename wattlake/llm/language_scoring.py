@@ -200,7 +200,8 @@ def score_texts(docs: DataFrame, model: ContrastModel, id_col: str = "doc_id", t
 
     def ask(table: pa.Table) -> pa.Table:
         words, pairs = _chunk_keys(table.column("text"))
-        keys = np.unique(np.concatenate(words + pairs))
+        keys = np.sort(np.concatenate(words + pairs))     # much faster than np.unique
+        keys = keys[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])]
         rows = [(part, _pack_keys(keys[at])) for part, at in _ranges(keys, bits)]
         return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "asked": [r[1] for r in rows],
                          "chunk": pa.array([table.column("chunk")[0].as_py()] * len(rows), pa.int64())})
@@ -222,14 +223,19 @@ def score_texts(docs: DataFrame, model: ContrastModel, id_col: str = "doc_id", t
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         words, pairs = _chunk_keys(texts.column("text"))
         sizes = np.array([len(p) for p in pairs])
-        keys = np.unique(np.concatenate(words + pairs))
+        # One sort finds the place of every word and pair among the chunk's distinct keys.
+        places = np.unique(np.concatenate(words + pairs), return_inverse=True)[1].astype(np.int32)
+        del words, pairs
         answers = answers.sort_by("part")
         counts = np.stack([np.concatenate([_unpack(n) for n in answers.column(c).to_pylist()])
                            for c in ("target", "everything")], axis=1).astype(np.float64)
         sums = np.zeros((len(sizes), 2))
-        for k in np.flatnonzero(sizes):
-            own, both = counts[np.searchsorted(keys, words[k])], counts[np.searchsorted(keys, pairs[k])]
-            sums[k] = losses(own[:-1], own[1:], both).mean(axis=0)
+        word, pair = 0, int(sizes.sum()) + len(sizes)       # a text has one more word than pairs, its start mark
+        for k, size in enumerate(sizes.tolist()):
+            if size:
+                own, both = counts[places[word:word + size + 1]], counts[places[pair:pair + size]]
+                sums[k] = losses(own[:-1], own[1:], both).mean(axis=0)
+            word, pair = word + size + 1, pair + size
         target, background = sums.T
         return pa.table([texts.column("id"), pa.array(sizes.astype(np.int64)),
                          *(pa.array(x, mask=sizes == 0) for x in (target, background, target - background))],
