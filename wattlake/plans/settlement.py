@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.time import as_datetime, ceil_to, ts_lit, window_end
+from wattlake.functions.time import as_datetime, ceil_to, market_day_of_end, ts_lit, window_end
 from wattlake.operators.asof import asof_join
 from wattlake.operators.grid import fill_time_grid
 from wattlake.operators.resample import resample_mean
@@ -190,3 +190,40 @@ SELECT u.stationid, d.settlementdate,
        sum(CASE WHEN u.dispatchtype = 'LOAD' THEN -d.scadavalue ELSE d.scadavalue END) AS net_mw
 FROM d JOIN u ON d.duid = u.duid GROUP BY u.stationid, d.settlementdate
 """
+
+
+def regulation_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each unit earns per market day for the regulation it had enabled, upward and downward.
+
+    Each interval counts once, by its intervention run where there is one.  An interval
+    without a region or a price earns nothing and is counted in ``unpriced``.
+    """
+    load = first_per_key(read_table(spark, data_dir, "dispatch_load").select(
+        "duid", "settlementdate", "intervention", "raisereg", "lowerreg"), ["duid", "settlementdate"], [("intervention", False)])
+    units = read_table(spark, data_dir, "unit_summary").select("duid", "start_date", "source_file", "regionid")
+    regions = first_per_key(units, ["duid", "start_date"], [("source_file", True)]).drop("source_file")
+    price = first_per_key(read_table(spark, data_dir, "region_price").select(
+        "regionid", "settlementdate", "intervention", "raiseregrrp", "lowerregrrp"),
+        ["regionid", "settlementdate"], [("intervention", False)]).drop("intervention").withColumn("priced", F.lit(True))
+    placed = asof_join(load, regions, ["duid"], "settlementdate", "start_date")
+    return placed.join(price, ["regionid", "settlementdate"], "left").groupBy(
+        "duid", market_day_of_end(F.col("settlementdate")).alias("market_day")).agg(
+        F.sum(F.col("raisereg") * F.col("raiseregrrp") / 12).alias("raise_revenue"),
+        F.sum(F.col("lowerreg") * F.col("lowerregrrp") / 12).alias("lower_revenue"),
+        F.count_if(F.isnull("priced")).alias("unpriced"))
+
+
+REGULATION_REVENUE_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY duid, settlementdate
+      ORDER BY intervention DESC, raisereg NULLS FIRST, lowerreg NULLS FIRST) AS rn FROM dispatch_load) WHERE rn = 1),
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY duid, start_date
+      ORDER BY source_file, regionid NULLS FIRST) AS rn FROM unit_summary) WHERE rn = 1),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY regionid, settlementdate
+      ORDER BY intervention DESC, raiseregrrp NULLS FIRST, lowerregrrp NULLS FIRST) AS rn FROM region_price) WHERE rn = 1),
+r AS (SELECT d.*, u.regionid FROM d ASOF LEFT JOIN u ON d.duid = u.duid AND d.settlementdate >= u.start_date)
+SELECT r.duid, CAST(r.settlementdate - INTERVAL 4 HOUR - INTERVAL 1 MICROSECOND AS DATE) AS market_day,
+       sum(raisereg * raiseregrrp / 12) AS raise_revenue, sum(lowerreg * lowerregrrp / 12) AS lower_revenue,
+       count(*) FILTER (WHERE p.regionid IS NULL) AS unpriced
+FROM r LEFT JOIN p ON r.regionid = p.regionid AND r.settlementdate = p.settlementdate
+GROUP BY 1, 2
+"""

@@ -56,11 +56,15 @@ def latest_snapshot(spark: SparkSession, folder: str, pattern: str = "*") -> str
 
 def read_lookup_csv(spark: SparkSession, paths: Sequence[str] | str,
                     columns: Sequence[str]) -> DataFrame:
-    """A headerless lookup as stripped text columns."""
+    """A headerless lookup as text columns, stripped of white space of any script.
+
+    Quoted values may hold commas, quotes and line breaks.  An empty value is NULL; one
+    that held only white space is empty text.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = spark.read.schema(schema).option("header", False).csv(
+    df = spark.read.schema(schema).options(header=False, multiLine=True, escape='"', emptyValue="").csv(
         [paths] if isinstance(paths, str) else list(paths))
-    return df.select(*[F.regexp_replace(F.col(c), r"^\s+|\s+$", "").alias(c) for c in columns])
+    return df.select(*[F.regexp_replace(F.nullif(F.col(c), F.lit("")), r"(?U)^\s+|\s+$", "").alias(c) for c in columns])
 
 
 def read_header_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
