@@ -56,7 +56,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = link_texts(rows, "row").select("row", "component_id").distinct()
     first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    return rows.join(first.select("first.row"), "row").dropDuplicates(["row"]).select(COLUMNS)
+    # Rows that share a hash but differ are both kept.
+    return rows.join(first.select("first.row"), "row").dropDuplicates(["row", *COLUMNS]).select(COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
