@@ -38,3 +38,10 @@ def test_one_of_each_group_of_copies_is_kept(spark):
 def test_texts_stay_when_no_language_is_known(spark):
     rows = [(k, text, None, "a") for k, text in enumerate(["some words", "漢字", "12 !", "", None])]
     assert _run(spark, corpus_pipeline.identify_language, rows) == rows[:2]
+
+
+def test_packing_takes_empty_tables_long_texts_and_further_columns(spark):
+    docs = spark.createDataFrame([(1, "word " * 3000, 0), (None, None, 1), (1, "", 2)], "doc_id long, text string, length int")
+    found = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert max(r["offset"] + r["length"] for r in found) <= 1024 and sum(r["length"] for r in found) > 3000
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), "").count() == 0
