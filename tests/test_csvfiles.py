@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import types as T
 
-from wattlake.sources.csvfiles import (latest_snapshot, read_header_csv, read_lookup_csv,
-                                       read_telemetry_csv)
+from wattlake.sources.csvfiles import (latest_snapshot, read_header_csv, read_lookup_csv, read_telemetry_csv,
+                                       write_daily_csv)
 
 
 def write(folder: str, name: str, text: str) -> str:
@@ -55,3 +55,23 @@ def test_header_csv_binds_by_name(spark, scratch):
     rows = read_header_csv(spark, [a, b], schema).select("duid", "value", "note").collect()
     assert sorted(tuple(r) for r in rows) == [("U1", 1.5, "x, y"), ("U2", 2.0, "plain"),
                                               ("U3", 3.0, None)]
+
+
+def test_daily_files_are_written_once_and_read_back_exactly(spark, scratch):
+    folder = f"{scratch}/daily-{uuid.uuid4().hex[:8]}"
+    late, early = dt.datetime(2024, 8, 1, 4), dt.datetime(2024, 8, 1, 4, 0, 0, 1)
+    kind = "settlementdate timestamp_ntz, duid string, value double"
+    first = [(late, ' a "b",\n c ', 0.1 + 0.2), (late, "", None), (late, "", None), (late, None, -1e-300)]
+    second = [(early, "U1", 1.5)]
+    write_daily_csv(spark.createDataFrame(first, kind), folder)
+    changed = [(late, "changed", 9.0)]
+    write_daily_csv(spark.createDataFrame(changed + second, kind).select("value", "duid", "settlementdate"), folder)
+
+    def stored():
+        rows = read_header_csv(spark, [folder], spark.createDataFrame([], kind).schema)
+        assert rows.select("file_path").distinct().count() == 2
+        return sorted((tuple(r)[1:] for r in rows.collect()), key=repr)
+
+    assert stored() == sorted(first + second, key=repr)
+    write_daily_csv(spark.createDataFrame(changed, kind), folder, rebuild=True)
+    assert stored() == sorted(changed + second, key=repr)

@@ -9,18 +9,21 @@
 * Header CSVs may differ in column order or set between files.  Each file is
   read whole by one task, its first line is its header, and columns are
   bound by name through the same header binding the market reports use.
+  A table can be kept this way as one file per market day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattlake.functions.time import parse_stamp
-from wattlake.sources.reports import bind_columns
+from wattlake.functions.time import market_day_of_end, parse_stamp
+from wattlake.sources.export import KEEP_TEXT
+from wattlake.sources.reports import bind_columns, report_csv
 
 TELEMETRY_COLUMNS = ("timestamp", "elementnumber", "variablenumber", "value", "valuequality")
 
@@ -70,13 +73,12 @@ def read_lookup_csv(spark: SparkSession, paths: Sequence[str] | str,
 def read_header_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
     """Rows of header CSVs bound by each file's own header, cast to ``schema``.
 
-    A column a file lacks is a typed NULL.  Each row keeps its file path.
+    A column a file lacks is a typed NULL.  A field with nothing in it is NULL, one
+    that holds ``""`` is empty text.  Each row keeps its file path.
     The widest line sets how many fields are read.
     """
     width = spark.read.text(list(paths)).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = (spark.read.schema(raw_schema).option("multiLine", True).option("quote", '"')
-           .option("escape", '"').option("header", False).csv(list(paths)))
+    raw = report_csv(spark, paths, width)
     lines = raw.select(F.col("_metadata.file_path").alias("file_path"),
                        F.monotonically_increasing_id().alias("line_id"),
                        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"))
@@ -87,3 +89,28 @@ def read_header_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructT
         "file_path", F.transform("fields", lambda x: F.upper(F.trim(x))).alias("header"))
     data = lines.join(first, "file_path").where(F.col("line_id") > F.col("header_id"))
     return bind_columns(data.join(headers, "file_path"), schema, keep=("file_path",))
+
+
+def days_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Market days that a folder of daily CSV files holds (a listing only)."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
+    except AnalysisException:   # nothing was written there yet
+        return spark.createDataFrame([], "market_day date")
+    return files.select(F.regexp_extract("path", r"/market_day=([0-9-]+)/", 1).try_cast("date").alias("market_day")).distinct()
+
+
+def write_daily_csv(rows: DataFrame, folder: str, time_col: str = "settlementdate", rebuild: bool = False) -> None:
+    """Keep rows as CSV files with a header, one per market day, under ``<folder>/market_day=<day>``.
+
+    Days that the folder holds already are left alone, unless ``rebuild`` replaces
+    them.  A day's file shows up only when the whole write commits.  Rows without a
+    stamp belong to no market day and are refused.
+    """
+    dated = rows.withColumn("market_day", F.coalesce(
+        market_day_of_end(F.col(time_col)), F.raise_error(F.lit(f"a row without {time_col} has no market day")).cast("date")))
+    if not rebuild:
+        dated = dated.join(days_written(rows.sparkSession, folder), "market_day", "left_anti")
+    (dated.repartition("market_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("market_day").option("header", True).option("timestampNTZFormat", "yyyy/MM/dd HH:mm:ss.SSSSSS")
+        .options(**KEEP_TEXT).csv(folder))
