@@ -146,6 +146,28 @@ def test_cuckoo_filter_holds_what_was_added_and_forgets_what_was_removed():
     assert held.holds(keys[500:20_000]).all() and held.holds(keys[:500]).mean() < 0.05
 
 
+def test_cuckoo_filter_never_forgets_a_key_that_stays():
+    keys = np.random.default_rng(11).permutation(np.random.default_rng(12).integers(-2 ** 62, 2 ** 62, 200_000))
+    held = CuckooFilter()
+    for part in np.array_split(keys, 5):
+        held.add(part)
+    held.remove(keys[::2])
+    assert held.holds(keys[1::2]).all() and held.holds(keys[::2]).mean() < 0.05
+    held.remove(keys[1::4])
+    assert held.holds(keys[3::4]).all()
+    CuckooFilter().remove(keys[:0])
+
+
+def test_shards_follow_the_number_of_lines(spark, tmp_path):
+    docs = spark.createDataFrame([(k, f"a line that three documents hold {k // 3}") for k in range(300)],
+                                 "doc_id long, text string")
+    index = LineIndex(spark, f"{tmp_path}/many", shard_lines=10, tasks=64)
+    index.insert(docs)
+    assert (index.shards, index.slices) == (30, 3)
+    again = LineIndex(spark, f"{tmp_path}/many", shard_lines=10, tasks=64, changes=1)
+    assert sorted(r["doc_id"] for r in again.clean(docs).where("n_dropped = 0").collect()) == [*range(2, 300, 3)]
+
+
 # Personal data below is made up for these tests.
 def test_patterns_match_plain_expressions():
     from itertools import product

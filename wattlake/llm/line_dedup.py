@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import struct
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -98,14 +99,21 @@ class CuckooFilter:
         raise RuntimeError("a cuckoo filter under its load limit could not place a key")
 
     def remove(self, keys: np.ndarray) -> None:
-        """Forget keys that it holds."""
-        for key in keys:
-            for table in self.tables:
-                mark, one, two = self._places(table, np.array([key]))
-                bucket = next((b for b in (one[0], two[0]) if (table[b] == mark[0]).any()), None)
-                if bucket is not None:
-                    table[bucket, np.argmax(table[bucket] == mark[0])] = 0
-                    break
+        """Forget keys that were added.
+
+        Keys with equal marks in one table share both buckets, so each may take the
+        other's mark.  A mark that several tables hold may be another key's.  It
+        stays, which costs a lookup now and then but never a member.
+        """
+        places = [self._places(table, keys) for table in self.tables]
+        held = np.array([((table[one] == mark[:, None]) | (table[two] == mark[:, None])).any(axis=1)
+                         for table, (mark, one, two) in zip(self.tables, places)])
+        for table, own, place in zip(self.tables, held, places):
+            for mark, *buckets in zip(*(part[own & (held.sum(axis=0) == 1)] for part in place)):
+                for bucket in buckets:
+                    if (found := table[bucket] == mark).any():
+                        table[bucket, np.argmax(found)] = 0
+                        break
 
 
 def line_key(line: str, shortest: int) -> bytes | None:
@@ -164,10 +172,23 @@ class LineIndex:
     """Line counts over the documents inserted and not deleted, in a folder all executors reach."""
 
     def __init__(self, spark: SparkSession, folder: str, min_docs: int = 3, shortest: int = 20,
-                 shards: int = 16, slices: int = 16, changes: int = 0):
-        """``changes``: how many insertions and deletions the folder already holds."""
+                 shard_lines: int = 1_000_000, tasks: int = 256, changes: int = 0):
+        """``changes``: how many insertions and deletions the folder already holds.
+
+        The first insertion settles the number of shards: at least 16, and one for
+        every ``shard_lines`` lines.  Shards are sliced for cleaning, so that it
+        always has ``tasks`` parts or more.
+        """
         self.spark, self.folder, self.changes = spark, folder.rstrip("/"), changes
-        self.min_docs, self.shortest, self.shards, self.slices = min_docs, shortest, shards, slices
+        self.min_docs, self.shortest, self.shard_lines, self.tasks = min_docs, shortest, shard_lines, tasks
+
+    @cached_property
+    def shards(self) -> int:
+        return max(16, self.references(1).count() // self.shard_lines)
+
+    @property
+    def slices(self) -> int:
+        return -(-self.tasks // self.shards)
 
     def _shard(self):
         return F.pmod(F.col("lo"), F.lit(self.shards)).cast("int")
