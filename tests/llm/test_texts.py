@@ -17,7 +17,7 @@ from wattlake.llm.language_mix import held_out, identify_languages, learn_langua
 from wattlake.llm.language_scoring import learn_contrast, score_texts, word_codes
 from wattlake.llm.line_dedup import CuckooFilter, LineIndex, drop_repeated_lines
 from wattlake.llm.packing import PackingPlan, pack_documents
-from wattlake.llm.personal_data import find_personal_data, learn_field, pattern_spans
+from wattlake.llm.personal_data import LabelField, Tokens, find_personal_data, learn_field, pattern_spans, shape
 from wattlake.llm.sentencepiece_codec import encode_texts
 from wattlake.llm.sharding import range_of, shard_by_size
 
@@ -198,6 +198,37 @@ def test_a_number_repeated_in_another_form_is_found(spark):
     assert find_personal_data(docs.limit(0), learn_field(docs.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("first,again", [
+    ("+44 20 7946 0958", "020 7946 0958"), ("+44 20 7946 0958", "(020) 7946-0958"), ("+44 2079460958", "7946 0958"),
+    ("4111 1111 1111 1111", "4111-11111111-1111"), ("10.1.2.3 or bob@site.example", "bob@site.example")])
+def test_numbers_written_in_groups_are_linked(spark, first, again):
+    text = f"Write to {first}. In 2019 500 people did. Once more: {again}, thanks. 12 34 56"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_personal_data(docs, learn_field(docs)).first()
+    assert again in [text[s["start"]:s["end"]] for s in found["spans"]]
+    assert "2019 500 people" in found["masked"] and found["masked"].endswith("thanks. 12 34 56")
+
+
+def test_beliefs_equal_exact_enumeration_without_loops():
+    from itertools import product
+    text = "+1 614 555 8001 x5 then 614-555-8001 y7 z8"
+    tokens = Tokens(text, pattern_spans(text))
+    assert len(tokens.words) == 5 and tokens.skips.tolist() == [[0, 2]]
+    draw = np.random.default_rng(13)
+    tokens.chain = np.array([0, 2, 3])      # without the bond over "then" the links form a tree
+    field = LabelField({shape(w): draw.random(5) for w in tokens.words}, 10 * draw.random((5, 5)), np.eye(5), 40.0)
+    own = np.array([field.shapes[shape(w)] for w in tokens.words])
+    own[tokens.label > 0] = np.eye(5)[tokens.label[tokens.label > 0]]
+    exact = np.zeros((5, 5))
+    for labels in product(range(5), repeat=5):
+        weight = np.prod([own[k, y] for k, y in enumerate(labels)]) * field.skip[labels[0], labels[2]] * np.prod(
+            [field.chain[labels[k], labels[k + 1]] for k in tokens.chain])
+        for k, y in enumerate(labels):
+            exact[k, y] += weight
+    exact /= exact.sum(axis=1, keepdims=True)
+    assert np.abs(field.beliefs(tokens, turns=200) - exact).max() < 0.01
+
+
 def test_languages_and_mixtures_are_recognised(spark):
     # Invented languages: words from different syllables.
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "er", "ei"], "cc": ["ção", "nh", "os", "al"]}

@@ -3,14 +3,14 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers in
 their usual forms.  The same number often returns in the document in another form
 that no pattern covers.  The random field labels every token that holds a digit
-or an @.  Neighbouring tokens share a potential, and so do distant tokens that are
-equal or end in the same digits.  Loopy message passing carries the labels of
+or an @; a number written in groups is one token.  Neighbouring tokens share a
+potential, and so do distant tokens that are equal or end in the same digits.  Loopy message passing carries the labels of
 pattern matches to them, and tokens whose label becomes near certain are added.
 
-The potentials of tokens and neighbours are estimated piece by piece from pattern
-matches over the whole corpus: how often each token shape and each pair of
-neighbours has which labels.  How firmly similar tokens agree is a parameter: the
-patterns miss just the other forms of a number, so it can't be learned from them.
+All potentials are estimated piece by piece from pattern matches over the whole
+corpus: how often each token shape, each pair of neighbours and each pair of
+similar tokens has which labels.  The patterns miss just the other forms of a
+number, so similar tokens count only where patterns match both.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARKED = re.compile(r"[0-9@]")
-TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+# Digit groups with single blanks between them, else anything up to a blank that holds a digit or @.
+TOKEN = re.compile(r"""(?<!\S)(?:[+(]{0,2}[0-9][0-9().-]*+(?:[ ][(]?[0-9][0-9().-]*+)+(?=[,;:!?"')\]]*+(?!\S))"""
+                   r"|[^\s0-9@]*+[0-9@]\S*)")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 DIGITS = re.compile(r"[0-9]+")
@@ -75,8 +78,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def shape(token: str) -> str:
-    """A token's form: letters as one a, digits as their number."""
-    return DIGITS.sub(lambda m: f"{min(len(m[0]), 20)}d", LETTERS.sub("a", token[:80]))
+    """A token's form: letters as one a, digits as their number.  Of a long form, the digest."""
+    form = DIGITS.sub(lambda m: f"{min(len(m[0]), 20)}d", LETTERS.sub("a", token))
+    return form if len(form) <= 80 else xxhash.xxh3_128_hexdigest(form.encode("utf-8", "surrogatepass"))
 
 
 class Tokens:
@@ -104,7 +108,7 @@ class Tokens:
 
 
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each shape has each label, and neighbours each pair of labels."""
+    """How often each shape has each label, and neighbours and similar tokens each pair of labels."""
     for batch in batches:
         seen: Counter[tuple[str, int, int]] = Counter()
         for text in batch.column("text"):
@@ -113,6 +117,7 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 label = tokens.label.tolist()
                 seen.update((shape(word), y, 0) for word, y in zip(tokens.words, label))
                 seen.update(("\nchain", label[k], label[k + 1]) for k in tokens.chain)
+                seen.update(("\nskip", label[a], label[b]) for a, b in tokens.skips if label[a] and label[b])
         rows = [*zip(*seen)] or [(), (), ()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(rows[0], pa.string()), pa.array(rows[1], pa.int32()), pa.array(rows[2], pa.int32()),
@@ -122,7 +127,7 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LabelField:
     """Potentials of the random field and their use on one document."""
 
-    def __init__(self, shapes: dict[str, np.ndarray], chain: np.ndarray, agreement: float):
+    def __init__(self, shapes: dict[str, np.ndarray], chain: np.ndarray, skip: np.ndarray, agreement: float):
         prior = np.r_[4.0, np.full(LABELS - 1, 0.05)]
         self.unseen = prior / prior.sum()
         self.shapes = {name: (n + prior) / (n + prior).sum() for name, n in shapes.items()}
@@ -131,7 +136,10 @@ class LabelField:
         pairs = chain + chain.T + 1.0
         share = pairs / pairs.sum()
         self.chain = np.clip(share / np.outer(share.sum(axis=0), share.sum(axis=1)), 0.02, 50.0)
-        self.skip = np.where(np.eye(LABELS, dtype=bool), agreement, 1.0)
+
+        # The odds that similar tokens are of one kind; what is known beforehand weighs as much as one pair apart.
+        same = np.trace(skip)
+        self.skip = np.where(np.eye(LABELS, dtype=bool), (same + agreement) / (skip.sum() - same + 1), 1.0)
 
     def beliefs(self, tokens: Tokens, turns: int = 12) -> np.ndarray:
         """Label probabilities of each token; tokens in pattern matches keep their label."""
@@ -190,7 +198,8 @@ def learn_field(docs: DataFrame, text_col: str = "text", least: int = 3, agreeme
 
     Shapes that no pattern match has, or that occur fewer than ``least`` times,
     are left to the prior, so the driver gets only the forms of personal data.
-    ``agreement``: the odds that two similar tokens have the same label.
+    ``agreement``: the odds that two similar tokens have the same label, before
+    any pair of them is seen.
     """
     counted = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL").mapInArrow(
         _observe, "shape string, label int, other int, n long").groupBy("shape").agg(
@@ -201,7 +210,7 @@ def learn_field(docs: DataFrame, text_col: str = "text", least: int = 3, agreeme
     grids = {row["shape"]: np.array(row[1:], float).reshape(LABELS, LABELS) for row in rows}
     none = np.zeros((LABELS, LABELS))
     return LabelField({name: grid[:, 0] for name, grid in grids.items() if name[0] != "\n"},
-                      grids.get("\nchain", none), agreement)
+                      grids.get("\nchain", none), grids.get("\nskip", none), agreement)
 
 
 SPANS = "array<struct<kind:string,start:int,end:int,pattern:boolean>>"
