@@ -91,6 +91,15 @@ def test_shards_are_near_equal_and_gapless(spark):
     assert shard_by_size(docs.limit(0)).count() == 0
 
 
+def test_few_texts_of_very_different_sizes_are_dealt_out_evenly(spark):
+    sizes = (np.random.default_rng(14).pareto(1.2, 300) * 300).clip(0, 18_000).astype(int)
+    rows = [(k, f"{k} " + "x" * int(size)) for k, size in enumerate(sizes)] + [(k, "twice " * 50) for k in (900, 901)]
+    found = shard_by_size(spark.createDataFrame(rows, "doc_id long, text string"))
+    loads = [r["bytes"] for r in found.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(loads) == 8 and min(loads) > 0.98 * max(loads)
+    assert found.where("doc_id >= 900").select("shard").distinct().count() == 1
+
+
 def test_range_of_a_key_is_found_by_binary_search(spark):
     cuts = [-5, 0, 3, 3, 9]
     rows = spark.createDataFrame([(k,) for k in range(-7, 12)], "k long").select("k", range_of(F.col("k"), cuts)).collect()

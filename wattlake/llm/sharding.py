@@ -8,11 +8,18 @@ running sum inside a range places each record.  Copies of one text stay in one
 shard.  A text whose copies would overfill a range is subdivided: it becomes a
 range of its own, split into parts by a hash of the record.
 
+The few texts that are large next to a shard would shift a cut by their own size.
+They are dealt out first, largest first, each to the emptiest shard, and the cuts
+fill what room is left.
+
 Only record keys and sizes are shuffled, never texts.
 """
 
 from __future__ import annotations
 
+import heapq
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +41,16 @@ def range_of(key: Column, boundaries: list[int]) -> Column:
         state["at"] + step).otherwise(state["at"]).alias("at"), state["key"].alias("key")), lambda state: state["at"])
 
 
+def deal_out(sizes: dict[int, int], shards: int) -> tuple[dict[int, int], list[int]]:
+    """Put each text into the emptiest shard, largest first; returns the shards and their loads."""
+    loads = [(0, shard) for shard in range(shards)]
+    homes = {}
+    for key, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        load, homes[key] = loads[0]
+        heapq.heapreplace(loads, (load + size, homes[key]))
+    return homes, [load for load, _ in sorted(loads, key=lambda item: item[1])]
+
+
 def shard_by_size(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
                   ranges: int | None = None, sample_per_range: int = 16) -> DataFrame:
     """Put every record into one of ``shards`` shards whose total sizes are near equal.
@@ -42,8 +59,8 @@ def shard_by_size(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     plus 1), ``text_crc32``, ``shard`` (from 0) and ``slot`` (the record's place in
     its shard, from 0 without gaps).  A null text has no bytes and the checksum of
     an empty one.  Null and repeated ids are ordinary records.  A boundary between
-    shards moves by at most half of the largest text group that is not
-    subdivided, which is under half a percent of a shard or one record.  Other
+    shards moves by at most half of the largest text group that is neither
+    subdivided nor dealt out, which is under half a percent of a shard.  Other
     columns are ignored.
     """
     spark = docs.sparkSession
@@ -52,10 +69,19 @@ def shard_by_size(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     records = docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("crc"), F.xxhash64(text).alias("key"))
-    groups = checkpointed(records.groupBy("key").agg(F.sum("size").alias("size")))
+    groups = checkpointed(records.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n")))
     total = groups.agg(F.sum("size")).first()[0] or 0
     share = max(1.0, total / ranges)
 
+    # At most 256 texts a shard can be this large, so their list stays small.
+    whole = (F.col("size") > total / (256 * shards)) & ((F.col("n") == 1) | (F.col("size") <= total / (2 * shards)))
+    homes, loads = deal_out({row["key"]: row["size"] for row in groups.where(whole).collect()}, shards)
+    room = [max(0.0, total / shards - load) for load in loads]
+    scale = (total - sum(loads)) / (sum(room) or 1.0)
+    fences = [int(scale * sum(room[:k])) for k in range(1, shards)]
+    listed = F.explode(F.from_json(F.lit(json.dumps(homes)), "map<string,int>")).alias("key", "home")
+    home = F.broadcast(spark.range(1).select(listed).select(F.col("key").cast("long"), "home"))
+
     # A text is drawn with a chance of its size over a step; its hash decides, so a rerun draws the same ones.
     chance = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     drawn = groups.where(chance < F.col("size") * (sample_per_range / share)).agg(
@@ -69,20 +95,21 @@ def shard_by_size(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     if heavy:
         by_key = F.create_map(*[F.lit(x) for k, size in heavy.items() for x in (k, int(size / share) + 1)])
         parts = F.coalesce(F.try_element_at(by_key, F.col("key")), F.lit(1))
+    records = records.join(home, "key", "left").withColumn("load", F.when(F.isnull("home"), F.col("size")).otherwise(0))
     placed = checkpointed(records.withColumn("range", range_of(F.col("key"), cuts)).withColumn("parts", parts).withColumn(
         "part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id", "crc"), F.col("parts"))).otherwise(0).cast("int")))
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("range", "part").agg(F.sum("size").alias("bytes")).select(
+    offsets = placed.groupBy("range", "part").agg(F.sum("load").alias("bytes")).select(
         "range", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
 
     ordered = Window.partitionBy("range", "part").orderBy("key")
-    up_to = F.sum("size").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    own = F.sum("size").over(Window.partitionBy("range", "part", "key"))
-    rows_up_to = F.sum("size").over(
+    up_to = F.sum("load").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    own = F.sum("load").over(Window.partitionBy("range", "part", "key"))
+    rows_up_to = F.sum("load").over(
         Window.partitionBy("range", "part").orderBy("key", "id", "crc").rowsBetween(Window.unboundedPreceding, 0))
-    middle = F.when(F.col("parts") > 1, rows_up_to - F.col("size") / 2).otherwise(up_to - own / 2)
+    middle = F.when(F.col("parts") > 1, rows_up_to - F.col("load") / 2).otherwise(up_to - own / 2)
     sharded = placed.withColumn("middle", middle).join(offsets, ["range", "part"]).withColumn(
-        "shard", F.least(F.lit(shards - 1), F.floor((F.col("start") + F.col("middle")) * shards / total)).cast("int"))
+        "shard", F.coalesce("home", range_of(F.col("start") + F.col("middle"), fences)).cast("int"))
     sharded = checkpointed(sharded.select("id", "size", "crc", "range", "part", "shard"))
 
     # A shard's records are numbered range by range.
