@@ -1,9 +1,10 @@
 """Near-duplicate texts: a self-join on the Jaccard similarity of five-word shingles.
 
-Candidates come from a MinHash LSH forest.  Each tree keeps the texts in a trie
-of their signatures; two texts of similarity s share a prefix of length d in a
-tree with probability s^d.  Prefixes start at full depth and are shortened until
-the trees together reach the target recall for texts exactly at the threshold.
+Candidates share a prefix of a MinHash signature.  Two texts of similarity s share
+a prefix of length d in one of the signatures with probability s^d.  The length is
+the longest at which all signatures together reach the target recall for texts
+exactly at the threshold.  It is the same for all texts: prefixes that stay longer
+where many texts match would lose links between the texts that match there.
 
 Texts that share a prefix are linked to the smallest text with that prefix, and
 the connected groups of those links are verified exactly: a group's texts are
