@@ -36,7 +36,7 @@ def _expected(rows, min_count, longest=4, absorbed=80):
     return sorted(found)
 
 
-@pytest.mark.parametrize("sample,filter_bits", [(0.3, 26), (0.02, 26), (0.3, 4)])
+@pytest.mark.parametrize("sample,filter_bits", [(0.3, 26), (0.02, 26), (0.3, 4), (0.02, 8), (0.02, 7), (0.05, 8)])
 def test_phrases_match_counts_of_all(spark, sample, filter_bits):
     """A small sample makes the border fail; a small bit table holds strangers."""
     draw = np.random.default_rng(2)

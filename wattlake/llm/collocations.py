@@ -77,8 +77,8 @@ def _chunk_counts(texts: list[bytes], longest: int, known: np.ndarray | None,
                   counted: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Phrases and their counts in some texts, length by length; an empty phrase counts all words.
 
-    A phrase is counted if ``known`` (None: everything) holds the two phrases one
-    word shorter in it and ``counted``, what was known to the pass before, doesn't.
+    A phrase is counted if ``known`` (None: everything) holds all shorter phrases in it
+    and ``counted``, what was known to the pass before, doesn't.
     """
     words, here, piece = _words(texts)
     if counted is None:
@@ -86,6 +86,7 @@ def _chunk_counts(texts: list[bytes], longest: int, known: np.ndarray | None,
         yield words, np.bincount(here, minlength=len(words))
     sums = np.fromiter((crc32(w.as_buffer()) for w in words), np.int64, len(words))
     phrases, last, places = words, np.arange(len(words)), sums
+    done = np.ones(len(words), bool)    # what the passes before have counted
     # Where two neighbouring phrases of the current length start, of which the next ones are made.
     at = np.flatnonzero(piece[:-1] == piece[1:])
     for _ in range(1, longest):
@@ -100,8 +101,10 @@ def _chunk_counts(texts: list[bytes], longest: int, known: np.ndarray | None,
         numbers = pairs.indices.to_numpy()
         n, new = np.bincount(numbers), slice(None)
         if counted is not None:
-            before = _holds(counted, places & bits)
-            new = np.flatnonzero(~(before[first] & before[rest]))
+            # A phrase that only shares its bit with a known one was counted, and extended, no earlier than its parts.
+            done &= _holds(counted, places & bits)
+            done = done[first] & done[rest]
+            new = np.flatnonzero(~done)
         last = last[rest]
         phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), words.take(pa.array(last)), " ")
         places = (places[first] * FACTOR + sums[last]) & MASK
