@@ -8,6 +8,7 @@ import uuid
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattlake.sources.feather import FORMAT, FeatherDataSource, cache_archives, read_feather, write_feather
 from wattlake.sources.tables import CATALOGUE
@@ -33,6 +34,19 @@ def test_feather_read_gives_missing_columns_as_nulls(spark, data_root, scratch):
     assert back.count() == older.count()
 
 
+def test_a_large_file_is_read_by_several_tasks(spark, scratch):
+    """No task holds a whole file: its record batches are dealt out."""
+    folder = f"{scratch}/feather-{uuid.uuid4().hex[:8]} 100%25"
+    os.makedirs(folder)
+    with pa.ipc.new_file(f"{folder}/one.feather", pa.schema([("id", pa.int64())])) as writer:
+        for k in range(200):
+            writer.write_batch(pa.record_batch({"id": pa.array(range(10 * k, 10 * k + 10), pa.int64())}))
+    back = read_feather(spark, folder, T.StructType([T.StructField("id", T.LongType())]))
+    tasks = back.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in tasks) == 2000 and max(n for _, n in tasks) < 2000
+    assert back.distinct().count() == 2000
+
+
 def test_archives_get_one_complete_file_each_and_are_written_once(spark, scratch):
     folder = f"{scratch}/feather-{uuid.uuid4().hex[:8]}"
     rows = spark.range(5000).selectExpr(

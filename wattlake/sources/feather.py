@@ -1,15 +1,15 @@
-"""Feather (Arrow IPC file) results: read with ``binaryFile`` + ``mapInArrow``, write with a
-Python data source.
+"""Feather (Arrow IPC file) results: read with ``mapInArrow``, write with a Python data source.
 
-Reading decodes each file on an executor and re-emits its record batches,
-aligned to a declared schema (a column a file lacks becomes NULL), so the
-result never depends on which files a folder happens to hold.
+Reading emits the record batches of each file, aligned to a declared schema (a
+column a file lacks becomes NULL), so the result never depends on which files a
+folder happens to hold.  A large file is read by several tasks, and each of them
+holds one record batch at a time.
 
 Writing runs on executors: tasks stream their Arrow batches into a hidden folder of
 the job, one file per task or one per value of a column.  Only when all tasks are done
 are the files moved into place, so a failed job leaves nothing to see, and neither
-does a task that was run twice.  Files are written through ``pyarrow.fs``, which
-reaches local, HDFS and object-store paths.
+does a task that was run twice.  Files are read and written through ``pyarrow.fs``,
+which reaches local, HDFS and object-store paths.
 """
 
 from __future__ import annotations
@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from wattlake.session import scratch_dir
+from wattlake.session import scratch_dir, shuffle_partitions
 from wattlake.sources.files import list_files
 from wattlake.sources.tables import CATALOGUE, read_table
 
 FORMAT = "wattlake_feather"
+BATCHES_READ = 32       # record batches of a file that one task reads in one go
 NO_NAME = "unnamed"     # the file of rows without an archive name
 
 
@@ -45,6 +46,15 @@ def _aligned(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
+def _opened(path: str) -> pa.NativeFile:
+    """A file that Spark has listed; its path is plain text, not an encoded address."""
+    from pyarrow import fs
+
+    folder, name = path.rsplit("/", 1)
+    system, root = fs.FileSystem.from_uri(quote(folder, safe="/:@"))
+    return system.open_input_file(f"{root}/{name}")
+
+
 def read_feather(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
                  pattern: str = "*.feather") -> DataFrame:
     """Rows of the Feather files under ``path``, in the declared schema."""
@@ -53,16 +63,25 @@ def read_feather(spark: SparkSession, path: str | Sequence[str], schema: T.Struc
     arrow_schema = to_arrow_schema(schema)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", True)
-             .load(path if isinstance(path, str) else list(path)).select("content"))
+             .load(path if isinstance(path, str) else list(path)).select("path"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (p for batch in batches for p in batch.column("path").to_pylist()):
+            with _opened(file) as source:
+                starts = list(range(0, pa.ipc.open_file(source).num_record_batches, BATCHES_READ))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([file] * len(starts), pa.string()), pa.array(starts, pa.int64())], ["path", "first"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content").to_pylist():
-                reader = pa.ipc.open_file(pa.BufferReader(content))
-                for i in range(reader.num_record_batches):
+        for file, first in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+            with _opened(file) as source:
+                reader = pa.ipc.open_file(source)
+                for i in range(first, min(first + BATCHES_READ, reader.num_record_batches)):
                     yield _aligned(reader.get_batch(i), arrow_schema)
 
-    return files.mapInArrow(decode, schema)
+    # A fixed number of partitions, as these few rows stand for far more data than their size tells.
+    return files.mapInArrow(split, "path string, first long").repartition(
+        shuffle_partitions(spark), "path", "first").mapInArrow(decode, schema)
 
 
 @dataclass
