@@ -43,3 +43,23 @@ def test_effective_dated_join_leaves_the_left_side_in_place(spark, scratch):
     left = plan[:plan.index("readings")]
     assert "BroadcastHashJoin" in left and "SortMergeJoin" not in plan
     assert "Exchange" not in left.replace("BroadcastExchange", "")
+
+
+def sorts_of_files(plan: str) -> list[str]:
+    """Sorts that a plan does on rows as a file is read, before any exchange deals them out."""
+    found, above = [], []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        above = [(d, n) for d, n in above if d < depth]
+        if "Scan parquet" in node:
+            dealt = max((i for i, (_, n) in enumerate(above) if "Exchange" in n), default=-1)
+            found += [n for _, n in above[dealt + 1:] if n.startswith("Sort")]
+        above.append((depth, node))
+    return found
+
+
+@pytest.mark.parametrize("job", [bids.bids_in_force])
+def test_no_task_sorts_all_that_it_reads(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and not sorts_of_files(plan)
