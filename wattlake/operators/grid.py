@@ -3,8 +3,9 @@
 The grid is generated from the distinct entities, never by a cross join: each
 entity's days are exploded first, spread over the cluster, and only then
 exploded into 5-minute points, so no single task generates the whole grid.
-The readings are merged in with a union and one hash aggregate on
-(entity, stamp), which also removes republished readings in the same pass.
+The readings are merged in with a union and one aggregate on (entity, stamp),
+which also removes republished readings in the same pass.  Both are dealt out by
+entity and stamp before they are sorted for it, so no task sorts a whole file.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def fill_time_grid(readings: DataFrame, first, last, *, seen_after=None, seen_un
         F.struct(F.col("_archive_period").alias("_p"), F.col("_archive_chunk").alias("_c"),
                  F.col(source_col).alias("_s"), F.col(value_col).cast("double").alias("_v")
                  ).alias("_pick"))
-    merged = grid.unionByName(obs).groupBy(entity_col, time_col).agg(
+    merged = grid.unionByName(obs).repartition(entity_col, time_col).groupBy(entity_col, time_col).agg(
         F.max("_grid").alias("_grid"), F.min("_pick").alias("_pick"))
     return merged.where(F.col("_grid")).select(
         time_col, entity_col,
