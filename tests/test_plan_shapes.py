@@ -59,7 +59,8 @@ def sorts_of_files(plan: str) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("job", [bids.bids_in_force, plant.monthly_capacity_factor, plant.monthly_energy_volume])
+@pytest.mark.parametrize("job", [bids.bids_in_force, plant.monthly_capacity_factor, plant.monthly_energy_volume,
+                                 plant.monthly_trading_vwap])
 def test_no_task_sorts_all_that_it_reads(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Scan parquet" in plan and not sorts_of_files(plan)
