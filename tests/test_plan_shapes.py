@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlake.operators.asof import asof_join
-from wattlake.plans import bids, market, plant, settlement, stations, telemetry, temporal
+from wattlake.plans import bids, market, plant, settlement, stations, supply, telemetry, temporal
 
 ANALYTICS = {
     "plant_stats": plant.plant_stats,
@@ -64,3 +64,12 @@ def sorts_of_files(plan: str) -> list[str]:
 def test_no_task_sorts_all_that_it_reads(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Scan parquet" in plan and not sorts_of_files(plan)
+
+
+def test_supply_curve_deals_out_bands_before_summing_them(spark, data_root):
+    """Ten bands an offer, few of equal price: sums over a task's offers would take much memory and save nothing."""
+    plan = supply.regional_supply_curve(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    above = [line.lstrip(" :+-") for line in plan[:plan.index("Generate")].splitlines()]
+    exchange = max(i for i, node in enumerate(above) if node.startswith("Exchange"))
+    assert "hashpartitioning(regionid" in above[exchange] and "REPARTITION_BY_NUM" in above[exchange]
+    assert not any("Aggregate" in node for node in above[exchange:])

@@ -9,6 +9,7 @@ from wattlake.operators.asof import asof_join
 from wattlake.operators.running import running_total
 from wattlake.operators.select import first_per_key
 from wattlake.plans.bids import BAND_VOLUMES, BANDS
+from wattlake.session import shuffle_partitions
 from wattlake.sources.tables import read_table
 
 BAND_PRICES = [f"priceband{i}" for i in range(1, BANDS + 1)]
@@ -37,9 +38,12 @@ def regional_supply_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = asof_join(offers, regions, ["duid"], "interval_datetime", "start_date")
     bands = F.array(*[F.struct(F.col(p).alias("price"), F.col(v).alias("volume"))
                       for p, v in zip(BAND_PRICES, BAND_VOLUMES)])
-    curve = offers.where("regionid IS NOT NULL").select("regionid", "interval_datetime", F.inline(bands)).where(
-        "price IS NOT NULL AND volume IS NOT NULL").groupBy("regionid", "interval_datetime", "price").agg(
-        F.sum("volume").alias("volume")).where("volume > 0")
+    # Bands hardly share a price within one task's offers, so they are summed up only where a curve's bands are
+    # together.  The count is fixed: sums, order and totals all happen in these partitions, which merged ones would fill.
+    steps = offers.where("regionid IS NOT NULL").select("regionid", "interval_datetime", F.inline(bands)).where(
+        "price IS NOT NULL AND volume IS NOT NULL").repartition(
+        shuffle_partitions(spark), "regionid", "interval_datetime")
+    curve = steps.groupBy("regionid", "interval_datetime", "price").agg(F.sum("volume").alias("volume")).where("volume > 0")
     return running_total(curve, ["regionid", "interval_datetime"], "price", "volume", "cumulative",
                          F.floor(F.col("price") / BLOCK_WIDTH))
 
