@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import tracemalloc
 import uuid
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from wattlake.sources import bundles
 from wattlake.sources.tables import CATALOGUE
+from wattlake.sources.zipped import zip_records
 
 SECTIONS = {"UNIT_SOLUTION": CATALOGUE["dispatch_load"], "DREGION": CATALOGUE["region_summary"]}
 LOAD = ("I,DISPATCH,UNIT_SOLUTION,1,DUID,SETTLEMENTDATE,TOTALCLEARED\n"
@@ -81,3 +85,16 @@ def test_telemetry_lines_without_a_time_of_day_are_kept_apart(spark, folder):
 def test_an_empty_folder_stores_nothing(spark, folder):
     assert bundles.ingest_daily_reports(spark, f"{folder}/in", f"{folder}/store", SECTIONS).count() == 0
     assert bundles.ingest_telemetry_files(spark, f"{folder}/in", f"{folder}/store").count() == 0
+
+
+def test_a_zip_is_read_where_it_lies():
+    """8 MB of zip need a small part of that besides, however they are held."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
+        archive.writestr("a.csv", "D,1,2,3\n" * 1_000_000)
+    content = pa.py_buffer(out.getvalue())
+    tracemalloc.start()
+    lines = sum(1 for _, records in zip_records(content) for _ in records)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lines == 1_000_000 and peak < 2_000_000

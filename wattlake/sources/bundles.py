@@ -44,13 +44,13 @@ _LINES = pa.schema([("path", pa.string()), ("part", pa.string()), ("line", pa.in
 Row = tuple[str, int, list[str | None] | None]
 
 
-def _zip_parts(spark: SparkSession, paths: list[str], rows_of: Callable[[bytes], Iterator[Row]]) -> DataFrame:
+def _zip_parts(spark: SparkSession, paths: list[str], rows_of: Callable[[pa.Buffer], Iterator[Row]]) -> DataFrame:
     """Lines of the zips as ``rows_of`` finds them in a zip's content, one task per zip."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 held: list[tuple] = []
-                for row in rows_of(content.as_py()):
+                for row in rows_of(content.as_buffer()):
                     held.append((path, *row))
                     if len(held) == BATCH_ROWS:
                         yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held), _LINES.types)), schema=_LINES)
@@ -101,7 +101,7 @@ def ingest_daily_reports(spark: SparkSession, input_dir: str, store: str, sectio
     """
     columns = {name: [f.name for f in table.schema.fields] for name, table in sections.items()}
 
-    def rows_of(content: bytes) -> Iterator[Row]:
+    def rows_of(content: pa.Buffer) -> Iterator[Row]:
         for _, records in zip_records(content):
             part, places, line = None, [], 0
             for record in records:
@@ -175,7 +175,7 @@ def ingest_telemetry_files(spark: SparkSession, input_dir: str, store: str, *, r
     text.  Samples and rejected lines are written by one job, so that both show
     or neither does.  The ledger has a row per file.
     """
-    def rows_of(content: bytes) -> Iterator[Row]:
+    def rows_of(content: pa.Buffer) -> Iterator[Row]:
         for member, records in zip_records(content):
             yield member, -1, None
             yield from ((member, k, record) for k, record in enumerate(r for r in records if r))
