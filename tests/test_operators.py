@@ -148,6 +148,18 @@ def test_dedup_spreads_a_hot_key_over_tasks(spark):
 
 # ---------------------------------------------------------------- grids and resampling
 
+def one_reading_each(spark):
+    return spark.range(20).select(F.concat(F.lit("U"), "id").alias("duid"), F.lit(at(5)).alias("settlementdate"),
+                                  F.lit(60.0).alias("scadavalue"), F.lit("A").alias("source_file"))
+
+
+def test_time_grid_is_sorted_by_as_many_tasks_as_there_are_shuffle_partitions(spark):
+    """Points are few bytes once compressed, so adaptive execution would join them into few large tasks."""
+    grid = fill_time_grid(one_reading_each(spark), at(0), at(30 * 1440))
+    tasks = grid.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) == 8 and sum(r["count"] for r in tasks) == 20 * (30 * 288 + 1)
+
+
 def test_fill_time_grid_zero_fills_and_drops_off_grid(spark):
     df = spark.createDataFrame([
         (at(5), "U1", 3.0, "PUBLIC_DVD_X_202407010000"),

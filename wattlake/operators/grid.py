@@ -5,7 +5,9 @@ entity's days are exploded first, spread over the cluster, and only then
 exploded into 5-minute points, so no single task generates the whole grid.
 The readings are merged in with a union and one aggregate on (entity, stamp),
 which also removes republished readings in the same pass.  Both are dealt out by
-entity and stamp before they are sorted for it, so no task sorts a whole file.
+entity and stamp before they are sorted for it, over as many tasks as the session
+has shuffle partitions.  Adaptive execution would join these into a few large ones,
+in which compressed points take many times their size when they are sorted.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.time import as_datetime, ts_lit
+from wattlake.session import shuffle_partitions
 from wattlake.sources.archives import with_archive_order
 
 
@@ -76,7 +79,8 @@ def fill_time_grid(readings: DataFrame, first, last, *, seen_after=None, seen_un
         F.struct(F.col("_archive_period").alias("_p"), F.col("_archive_chunk").alias("_c"),
                  F.col(source_col).alias("_s"), F.col(value_col).cast("double").alias("_v")
                  ).alias("_pick"))
-    merged = grid.unionByName(obs).repartition(entity_col, time_col).groupBy(entity_col, time_col).agg(
+    dealt = grid.unionByName(obs).repartition(shuffle_partitions(readings.sparkSession), entity_col, time_col)
+    merged = dealt.groupBy(entity_col, time_col).agg(
         F.max("_grid").alias("_grid"), F.min("_pick").alias("_pick"))
     return merged.where(F.col("_grid")).select(
         time_col, entity_col,
