@@ -8,6 +8,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.infer import infer_types
@@ -160,6 +161,15 @@ def test_time_grid_is_sorted_by_as_many_tasks_as_there_are_shuffle_partitions(sp
     assert len(tasks) == 8 and sum(r["count"] for r in tasks) == 20 * (30 * 288 + 1)
 
 
+def test_points_of_a_bin_lie_together_without_another_shuffle(spark):
+    grid = fill_time_grid(one_reading_each(spark), at(0), at(30 * 1440), bin_minutes=30)
+    rows = grid.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("duid", "bin_end")))
+    assert rows.select(F.spark_partition_id()).distinct().count() == 8
+    found = {r["settlementdate"]: (r["bin_end"], r["n"]) for r in rows.where("duid = 'U1'").collect()}
+    assert len(found) == 30 * 288 + 1 and found[at(0)] == (at(0), 1)
+    assert found[at(5)] == found[at(30)] == (at(30), 6) and found[at(35)] == (at(60), 6)
+
+
 def test_fill_time_grid_zero_fills_and_drops_off_grid(spark):
     df = spark.createDataFrame([
         (at(5), "U1", 3.0, "PUBLIC_DVD_X_202407010000"),

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.time import as_datetime, ts_lit
+from wattlake.functions.time import as_datetime, ceil_to, ts_lit
 from wattlake.session import shuffle_partitions
 from wattlake.sources.archives import with_archive_order
 
@@ -53,13 +53,17 @@ def grid_points(entities: DataFrame, entity_col: str, first, last, step_minutes:
 def fill_time_grid(readings: DataFrame, first, last, *, seen_after=None, seen_until=None,
                    entity_col: str = "duid", time_col: str = "settlementdate",
                    value_col: str = "scadavalue", source_col: str = "source_file",
-                   step_minutes: int = 5, fill_value: float = 0.0) -> DataFrame:
+                   step_minutes: int = 5, fill_value: float = 0.0, bin_minutes: int | None = None) -> DataFrame:
     """One row per entity and grid point from ``first`` to ``last`` inclusive.
 
     Entities are those with a reading in ``(seen_after, seen_until]`` (by
     default the grid span).  Each point takes the reading stamped exactly
     there, from the earliest archive when it was republished; a missing or
     NULL reading becomes ``fill_value``.  Off-grid readings are dropped.
+
+    With ``bin_minutes`` each point also gets the end of its right-closed bin of that
+    width, as ``bin_end``.  The points of an entity's bin then lie together, so a window
+    over (entity, ``bin_end``) needs no further shuffle.
     """
     first, last = as_datetime(first), as_datetime(last)
     seen_after = as_datetime(seen_after) if seen_after is not None else None
@@ -79,9 +83,13 @@ def fill_time_grid(readings: DataFrame, first, last, *, seen_after=None, seen_un
         F.struct(F.col("_archive_period").alias("_p"), F.col("_archive_chunk").alias("_c"),
                  F.col(source_col).alias("_s"), F.col(value_col).cast("double").alias("_v")
                  ).alias("_pick"))
-    dealt = grid.unionByName(obs).repartition(shuffle_partitions(readings.sparkSession), entity_col, time_col)
-    merged = dealt.groupBy(entity_col, time_col).agg(
+    points = grid.unionByName(obs)
+    bins = []
+    if bin_minutes is not None:
+        points, bins = points.withColumn("bin_end", ceil_to(t, bin_minutes)), ["bin_end"]
+    dealt = points.repartition(shuffle_partitions(readings.sparkSession), entity_col, *(bins or [time_col]))
+    merged = dealt.groupBy(entity_col, *bins, time_col).agg(
         F.max("_grid").alias("_grid"), F.min("_pick").alias("_pick"))
     return merged.where(F.col("_grid")).select(
         time_col, entity_col,
-        F.coalesce(F.col("_pick._v"), F.lit(fill_value)).alias(value_col))
+        F.coalesce(F.col("_pick._v"), F.lit(fill_value)).alias(value_col), *bins)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.time import as_datetime, ceil_to, month_label, ts_lit, window_end
+from wattlake.functions.time import as_datetime, month_label, ts_lit, window_end
 from wattlake.operators.asof import asof_join
 from wattlake.operators.grid import fill_time_grid
 from wattlake.operators.metrics import (capacity_factor, energy_volume, output_ratio,
@@ -55,15 +55,14 @@ def unit_intervals(spark: SparkSession, data_dir: str, start=WINDOW_START, end=W
     step = dt.timedelta(minutes=5)
     first, last = (s + step, e) if aligned else (s, e - step)
     scada = _units(read_table(spark, data_dir, "unit_scada"), duids)
-    grid = fill_time_grid(scada, first, last, seen_after=s, seen_until=e)
+    grid = fill_time_grid(scada, first, last, seen_after=s, seen_until=e, bin_minutes=load_minutes)
 
     # Half-hour load: mean of the filled points in (b - 30 min, b], at b only.  A window
     # over (unit, bin) holds at most six points and replaces an aggregate joined back
     # to the grid.
-    binned = grid.withColumn("_bin", ceil_to(F.col("settlementdate"), load_minutes))
-    in_bin = Window.partitionBy("duid", "_bin")
-    rows = binned.withColumn("trading_totalcleared", F.when(
-        F.col("settlementdate") == F.col("_bin"), F.avg("scadavalue").over(in_bin))).drop("_bin")
+    in_bin = Window.partitionBy("duid", "bin_end")
+    rows = grid.withColumn("trading_totalcleared", F.when(
+        F.col("settlementdate") == F.col("bin_end"), F.avg("scadavalue").over(in_bin))).drop("bin_end")
 
     detail = _units(read_table(spark, data_dir, "unit_detail"), duids)
     cap = highest_version(detail.select("duid", "effectivedate", "versionno", "maxcapacity",
