@@ -87,6 +87,18 @@ def test_an_empty_folder_stores_nothing(spark, folder):
     assert bundles.ingest_telemetry_files(spark, f"{folder}/in", f"{folder}/store").count() == 0
 
 
+def test_a_zip_is_named_once_and_not_for_each_line(spark, folder):
+    _write(f"{folder}/in", "A.B_20240801", ("a.csv", "x\ny\n"))
+    _write(f"{folder}/in", "B_2024.08", ("a.csv", ""))
+    lines = bundles._zip_parts(spark, [f"{folder}/in/A.B_20240801.zip", f"{folder}/in/B_2024.08.zip"],
+                               lambda content: ((member, k, None) for member, records in zip_records(content)
+                                                for k, _ in enumerate([None, *records], -1)))
+    assert sorted((r["name"], r["line"]) for r in lines.collect()) == [
+        ("A.B_20240801", -1), ("A.B_20240801", 0), ("A.B_20240801", 1), ("B_2024.08", -1)]
+    above, below = lines._jdf.queryExecution().executedPlan().toString().split("MapInArrow")
+    assert "regexp_extract" in below and "regexp_extract" not in above
+
+
 def test_a_zip_is_read_where_it_lies():
     """8 MB of zip need a small part of that besides, however they are held."""
     out = io.BytesIO()

@@ -36,10 +36,10 @@ DAILY_LEDGER = "report string, market_day date, table_name string, rows bigint,
 TELEMETRY_LEDGER = ("bundle string, file string, slot_start timestamp_ntz, stored bigint, rejected bigint, "
                     "run bigint")
 
-# Lines of zips: ``part`` is the section or file that a line stands in, ``line`` its
-# number there from 0 on.  Line -1 says that the part is there, with or without lines.
-LINES = "path string, part string, line bigint, fields array<string>"
-_LINES = pa.schema([("path", pa.string()), ("part", pa.string()), ("line", pa.int64()), ("fields", pa.list_(pa.string()))])
+# Lines of zips: ``name`` is that of the zip, ``part`` the section or file that a line stands
+# in, ``line`` its number there from 0 on.  Line -1 says that the part is there, with or without lines.
+LINES = "name string, part string, line bigint, fields array<string>"
+_LINES = pa.schema([("name", pa.string()), ("part", pa.string()), ("line", pa.int64()), ("fields", pa.list_(pa.string()))])
 
 Row = tuple[str, int, list[str | None] | None]
 
@@ -48,10 +48,10 @@ def _zip_parts(spark: SparkSession, paths: list[str], rows_of: Callable[[pa.Buff
     """Lines of the zips as ``rows_of`` finds them in a zip's content, one task per zip."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            for name, content in zip(batch.column("name").to_pylist(), batch.column("content")):
                 held: list[tuple] = []
                 for row in rows_of(content.as_buffer()):
-                    held.append((path, *row))
+                    held.append((name, *row))
                     if len(held) == BATCH_ROWS:
                         yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held), _LINES.types)), schema=_LINES)
                         held = []
@@ -60,7 +60,8 @@ def _zip_parts(spark: SparkSession, paths: list[str], rows_of: Callable[[pa.Buff
 
     if not paths:
         return spark.createDataFrame([], LINES)
-    return spark.read.format("binaryFile").load(paths).select("path", "content").mapInArrow(read, LINES)
+    zips = spark.read.format("binaryFile").load(paths).select(_named("path").alias("name"), "content")
+    return zips.mapInArrow(read, LINES)
 
 
 def _ledger(spark: SparkSession, store: str, schema: str) -> DataFrame:
@@ -119,7 +120,7 @@ def ingest_daily_reports(spark: SparkSession, input_dir: str, store: str, sectio
 
     done = _ledger(spark, store, DAILY_LEDGER).select(F.col("report").alias("name")).distinct()
     paths = _pending(spark, input_dir, pattern, done, rebuild)
-    lines = _zip_parts(spark, paths, rows_of).withColumn("report", _named("path")).persist(StorageLevel.DISK_ONLY)
+    lines = _zip_parts(spark, paths, rows_of).withColumnRenamed("name", "report").persist(StorageLevel.DISK_ONLY)
 
     def convert(name: str) -> None:
         values = [typed_value(F.get("fields", k), f.dataType).alias(f.name)
@@ -184,7 +185,7 @@ def ingest_telemetry_files(spark: SparkSession, input_dir: str, store: str, *, r
     paths = _pending(spark, input_dir, pattern, done, rebuild)
     slot = F.to_timestamp_ntz(F.regexp_extract("part", r"(\d{12})", 1), F.lit(SLOT))
     lines = _zip_parts(spark, paths, rows_of).select(
-        _named("path").alias("bundle"), F.col("part").alias("file"), "line", slot.alias("slot_start"), "fields")
+        F.col("name").alias("bundle"), F.col("part").alias("file"), "line", slot.alias("slot_start"), "fields")
     lines = lines.withColumn("stamp", parse_stamp(F.get("fields", 0))).withColumn(
         "rejected", F.isnull("stamp")).persist(StorageLevel.DISK_ONLY)
     values = [F.col("stamp").alias(TELEMETRY_COLUMNS[0]) if k == 0 else
