@@ -45,8 +45,8 @@ def test_effective_dated_join_leaves_the_left_side_in_place(spark, scratch):
     assert "Exchange" not in left.replace("BroadcastExchange", "")
 
 
-def sorts_of_files(plan: str) -> list[str]:
-    """Sorts that a plan does on rows as a file is read, before any exchange deals them out."""
+def steps_on_files(plan: str) -> list[list[str]]:
+    """For each file scan of a plan, what is done to its rows before an exchange deals them out."""
     found, above = [], []
     for line in plan.splitlines():
         node = line.lstrip(" :+-")
@@ -54,11 +54,15 @@ def sorts_of_files(plan: str) -> list[str]:
         above = [(d, n) for d, n in above if d < depth]
         if "Scan parquet" in node:
             dealt = max((i for i, (_, n) in enumerate(above) if "Exchange" in n), default=-1)
-            found += [n for _, n in above[dealt + 1:] if n.startswith("Sort")]
+            found.append([n for _, n in above[dealt + 1:]])
         above.append((depth, node))
     return found
 
 
+def sorts_of_files(plan: str) -> list[str]:
+    return [n for steps in steps_on_files(plan) for n in steps if n.startswith("Sort")]
+
+
 @pytest.mark.parametrize("job", [bids.bids_in_force, plant.monthly_capacity_factor, plant.monthly_energy_volume,
                                  plant.monthly_trading_vwap])
 def test_no_task_sorts_all_that_it_reads(spark, data_root, job):
@@ -73,3 +77,11 @@ def test_supply_curve_deals_out_bands_before_summing_them(spark, data_root):
     exchange = max(i for i, node in enumerate(above) if node.startswith("Exchange"))
     assert "hashpartitioning(regionid" in above[exchange] and "REPARTITION_BY_NUM" in above[exchange]
     assert not any("Aggregate" in node for node in above[exchange:])
+
+
+def test_station_tracking_moves_only_rows_of_metered_units(spark, data_root):
+    """Meters are matched once; samples and targets of other units are dropped where they are read."""
+    plan = telemetry.station_setpoint_tracking(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    files = steps_on_files(plan)
+    assert files and all(any(n.startswith("BroadcastHashJoin") for n in steps) for steps in files)
+    assert "FlatMapCoGroups" not in plan
